@@ -65,7 +65,8 @@ def source_scoped_scores(docs: DataFrame, terms: DataFrame) -> DataFrame:
     tf = counts.term_frequency(terms, keys=("source", "doc_id"))
     df = counts.document_frequency(tf, keys=("source",))
     d = broadcast_if_small(counts.document_count(docs).withColumnRenamed("source", "_src"))
-    df_d = df.join(d, df["source"].eqNullSafe(d["_src"])).drop("_src")
-    on = tf["source"].eqNullSafe(df_d["source"]) & (tf["term"] == df_d["term"])
-    joined = tf.join(df_d, on).select(tf["source"], "doc_id", tf["term"], "tf", "df", "d")
+    df = df.withColumnRenamed("source", "_df_source").withColumnRenamed("term", "_df_term")
+    df_d = df.join(d, F.col("_df_source").eqNullSafe(F.col("_src"))).drop("_src")
+    on = F.col("source").eqNullSafe(F.col("_df_source")) & (F.col("term") == F.col("_df_term"))
+    joined = tf.join(df_d, on).select("source", "doc_id", "term", "tf", "df", "d")
     return joined.withColumn("tfidf", tfidf(F.col("tf"), F.col("d"), F.col("df")))

@@ -24,7 +24,9 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,27 +70,36 @@ def write_part(
     status: DataFrame | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
-    """Write one part and publish it with its marker."""
+    """Write one part and publish it with its marker.
+
+    TF is written first, range-partitioned by (bucket, term, doc_id) so a
+    common term spreads over several files; DF is then counted from the
+    written TF rows (one per pair), so the analysis upstream runs once.
+    """
     base = f"{root}/parts/{part}"
-    index.doc_counts.select("source", "d").write.mode("overwrite").parquet(f"{base}/doc_counts")
+    tf = index.term_freq.select("doc_id", "term", "tf").withColumn("bucket", term_bucket(F.col("term"), buckets))
+    tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (
+            tf.repartitionByRange("bucket", "term", "doc_id")
+            .sortWithinPartitions("bucket", "term", "doc_id")
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(f"{base}/term_freq")
+        )
+    finally:
+        tf.unpersist()
+    stored_tf = spark.read.parquet(f"{base}/term_freq")
     (
-        index.doc_freq.select("term", "df")
-        .withColumn("bucket", term_bucket(F.col("term"), buckets))
+        stored_tf.groupBy("bucket", "term")
+        .agg(F.count(F.lit(1)).alias("df"))
         .repartitionByRange("bucket", "term")
         .sortWithinPartitions("bucket", "term")
         .write.mode("overwrite")
         .partitionBy("bucket")
         .parquet(f"{base}/doc_freq")
     )
-    (
-        index.term_freq.select("doc_id", "term", "tf")
-        .withColumn("bucket", term_bucket(F.col("term"), buckets))
-        .repartitionByRange("bucket", "term", "doc_id")
-        .sortWithinPartitions("bucket", "term", "doc_id")
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(f"{base}/term_freq")
-    )
+    index.doc_counts.select("source", "d").write.mode("overwrite").parquet(f"{base}/doc_counts")
     if status is not None:
         status.write.mode("overwrite").parquet(f"{base}/status")
     storage.write_marker(spark, f"{root}/_committed/{part}", json.dumps({"buckets": buckets}))
@@ -113,7 +124,9 @@ def read_index(spark: SparkSession, root: str, parts: list[str] | None = None) -
     paths = [f"{root}/parts/{p}" for p in parts]
 
     def load(table: str) -> DataFrame:
-        return spark.read.parquet(*[f"{p}/{table}" for p in paths])
+        # Each part is read on its own (its bucket folders are partitions of
+        # that part) and the parts are stacked.
+        return reduce(DataFrame.unionByName, [spark.read.parquet(f"{p}/{table}") for p in paths])
 
     doc_counts = load("doc_counts")
     doc_freq = load("doc_freq")
@@ -122,7 +135,7 @@ def read_index(spark: SparkSession, root: str, parts: list[str] | None = None) -
         doc_counts = doc_counts.groupBy("source").agg(F.sum("d").cast("bigint").alias("d"))
         doc_freq = doc_freq.groupBy("bucket", "term").agg(F.sum("df").cast("bigint").alias("df"))
     status_paths = [f"{p}/status" for p in paths if storage.exists(spark, f"{p}/status")]
-    status = spark.read.parquet(*status_paths) if status_paths else None
+    status = reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in status_paths]) if status_paths else None
     return StoredIndex(Index(doc_counts, doc_freq, term_freq), parts, buckets, status)
 
 

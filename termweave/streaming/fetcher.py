@@ -8,10 +8,12 @@ analysis, because a retried task would repeat its requests.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ def fetch_pages(urls: DataFrame, fetcher: Fetcher, partitions: int | None = None
 
     ``fetch_id`` is a unique id from the URL's partition and position.
     """
+    # Ship this module's functions with the task, so executors need not
+    # have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark = urls.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     host = F.lower(F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)", 1))
