@@ -89,7 +89,8 @@ def write_part(
         )
     finally:
         tf.unpersist()
-    stored_tf = spark.read.parquet(f"{base}/term_freq")
+    key_type = tf.schema["doc_id"].dataType.simpleString()
+    stored_tf = spark.read.schema(_schema("term_freq", key_type)).parquet(f"{base}/term_freq")
     (
         stored_tf.groupBy("bucket", "term")
         .agg(F.count(F.lit(1)).alias("df"))
@@ -102,7 +103,18 @@ def write_part(
     index.doc_counts.select("source", "d").write.mode("overwrite").parquet(f"{base}/doc_counts")
     if status is not None:
         status.write.mode("overwrite").parquet(f"{base}/status")
-    storage.write_marker(spark, f"{root}/_committed/{part}", json.dumps({"buckets": buckets}))
+    meta = {"buckets": buckets, "key_type": key_type, "status": status is not None}
+    storage.write_marker(spark, f"{root}/_committed/{part}", json.dumps(meta))
+
+
+def _schema(table: str, key_type: str) -> str:
+    """Declared schema of a part's table, so empty parts read back too."""
+    return {
+        "doc_counts": "source string, d bigint",
+        "doc_freq": "term string, df bigint, bucket int",
+        "term_freq": f"doc_id {key_type}, term string, tf bigint, bucket int",
+        "status": f"doc_id {key_type}, fetch_id bigint, status string",
+    }[table]
 
 
 def committed_parts(spark: SparkSession, root: str) -> list[str]:
@@ -120,22 +132,27 @@ def read_index(spark: SparkSession, root: str, parts: list[str] | None = None) -
     parts = committed_parts(spark, root) if parts is None else parts
     if not parts:
         raise FileNotFoundError(f"no committed index under {root}")
-    buckets = json.loads(storage.read_marker(spark, f"{root}/_committed/{parts[0]}"))["buckets"]
+    meta = json.loads(storage.read_marker(spark, f"{root}/_committed/{parts[0]}"))
+    buckets, key_type = meta["buckets"], meta["key_type"]
     paths = [f"{root}/parts/{p}" for p in parts]
 
-    def load(table: str) -> DataFrame:
+    def load(table: str, chosen: list[str]) -> DataFrame:
         # Each part is read on its own (its bucket folders are partitions of
         # that part) and the parts are stacked.
-        return reduce(DataFrame.unionByName, [spark.read.parquet(f"{p}/{table}") for p in paths])
+        schema = _schema(table, key_type)
+        return reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(f"{p}/{table}") for p in chosen])
 
-    doc_counts = load("doc_counts")
-    doc_freq = load("doc_freq")
-    term_freq = load("term_freq")
+    doc_counts = load("doc_counts", paths)
+    doc_freq = load("doc_freq", paths)
+    term_freq = load("term_freq", paths)
     if len(paths) > 1:
         doc_counts = doc_counts.groupBy("source").agg(F.sum("d").cast("bigint").alias("d"))
         doc_freq = doc_freq.groupBy("bucket", "term").agg(F.sum("df").cast("bigint").alias("df"))
-    status_paths = [f"{p}/status" for p in paths if storage.exists(spark, f"{p}/status")]
-    status = reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in status_paths]) if status_paths else None
+    with_status = [
+        path for name, path in zip(parts, paths)
+        if json.loads(storage.read_marker(spark, f"{root}/_committed/{name}")).get("status")
+    ]
+    status = load("status", with_status) if with_status else None
     return StoredIndex(Index(doc_counts, doc_freq, term_freq), parts, buckets, status)
 
 
