@@ -218,3 +218,14 @@ def base_type(mime: Column) -> Column:
 def normalize_space(text: Column) -> Column:
     """Trim and collapse every white space run (U+00A0 included) to one space."""
     return F.trim(F.regexp_replace(text, "[\\s\u00a0]+", " "))
+
+
+def within_limit(text: Column, max_chars: int = MAX_TEXT_CHARS) -> Column:
+    """A one-element array holding the text when it has at most ``max_chars``
+    characters, else an empty array; explode it to drop long texts.
+
+    Keeping the length test inside the expression (instead of a filter on the
+    text column) stops the optimizer from pushing a copy of the expensive
+    text extraction down into the scan.
+    """
+    return F.filter(F.array(text), lambda t: F.length(t) <= max_chars)

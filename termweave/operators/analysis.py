@@ -89,8 +89,16 @@ def clean_terms(lemmas: DataFrame, col: str = "lemma", out: str = "term") -> Dat
 
 
 def filter_terms(terms: DataFrame, blocklist: Iterable[str] = DEFAULT_BLOCKLIST, col: str = "term") -> DataFrame:
-    """Drop null, empty, block-listed and numeric terms."""
-    return terms.filter(keep_term(F.col(col), blocklist))
+    """Drop null, empty, block-listed and numeric terms.
+
+    The test runs inside a generator over a one-element array rather than as
+    a filter: a filter would be pushed below the projections that derive the
+    term and inline the whole lemma expression once per reference.
+    """
+    blocklist = list(blocklist)
+    others = [c for c in terms.columns if c != col]
+    kept = F.filter(F.array(F.col(col)), lambda t: keep_term(t, blocklist))
+    return terms.select(*others, F.explode(kept).alias(col))
 
 
 def keep_dictionary_terms(terms: DataFrame, dictionary: DataFrame | None, col: str = "term") -> DataFrame:

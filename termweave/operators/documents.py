@@ -22,6 +22,7 @@ from termweave.functions.text import (
     html_to_text,
     trim_controls,
     utf8_text,
+    within_limit,
 )
 
 # Reject reasons, in the order they are judged.
@@ -56,8 +57,9 @@ def body_text(content: F.Column, detected: F.Column) -> F.Column:
 
 def extract_text(typed: DataFrame, max_chars: int = MAX_TEXT_CHARS) -> DataFrame:
     """Body text of rows kept by ``filter_mime``; texts over the limit are dropped, not cut."""
-    with_text = typed.withColumn("text", body_text(F.col("content"), F.col("detected")))
-    return with_text.filter(F.length("text") <= max_chars)
+    keep = [c for c in typed.columns if c != "text"]
+    texts = within_limit(body_text(F.col("content"), F.col("detected")), max_chars)
+    return typed.select(*keep, F.explode(texts).alias("text"))
 
 
 def judge_fetches(
@@ -97,12 +99,19 @@ def judge_fetches(
 
 def accepted_documents(judged: DataFrame) -> DataFrame:
     """One row per document id: the text of its earliest accepted fetch
-    (smallest ``fetched_at``, then ``fetch_id``); later fetches are ignored."""
+    (smallest ``fetched_at``, then ``fetch_id``); later fetches are ignored.
+
+    Refused fetches take part with a null ordering, which ``min_by`` skips,
+    and documents without an accepted fetch are dropped after the
+    aggregation. A filter on ``reason`` before it would be pushed into the
+    scan together with a second copy of the text extraction.
+    """
+    accepted = F.col("reason").isNull()
     first = F.min_by(
-        F.struct("fetch_id", "text", "source"),
-        F.struct("fetched_at", "fetch_id"),
+        F.when(accepted, F.struct("fetch_id", "text", "source")),
+        F.when(accepted, F.struct("fetched_at", "fetch_id")),
     )
-    picked = judged.filter(F.col("reason").isNull()).groupBy("doc_id").agg(first.alias("_w"))
+    picked = judged.groupBy("doc_id").agg(first.alias("_w")).filter(F.col("_w").isNotNull())
     return picked.select(
         "doc_id",
         F.col("_w.fetch_id").alias("fetch_id"),

@@ -12,11 +12,11 @@ from termweave.operators.documents import accepted_documents, judge_fetches
 from termweave.session import new_workspace
 from termweave.sources import index_store
 from termweave.sources.dictionary import load_dictionary
-from termweave.sources.tables import read_table
+from termweave.sources.tables import read_table, spread
 
 
 def responses(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "responses")
+    return spread(read_table(spark, folder, "responses"))
 
 
 def irregular_forms(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions.scoring import positive, rounded, tfidf
-from termweave.functions.text import MAX_TEXT_CHARS, STOP_WORDS, WORD_PATTERN, html_to_text, trim_controls
+from termweave.functions.text import MAX_TEXT_CHARS, STOP_WORDS, WORD_PATTERN, html_to_text, trim_controls, within_limit
 from termweave.operators import counts, scoring
 from termweave.operators.analysis import extract_terms
 from termweave.operators.joins import broadcast_if_small
 from termweave.operators.ranking import rank_within
-from termweave.sources.tables import read_table
+from termweave.sources.tables import read_table, spread
 
 DEFAULT_WORD = "thing"
 
@@ -32,17 +32,16 @@ def search_shared_documents(spark: SparkSession, folder: str, word: str = DEFAUL
 def page_documents(pages: DataFrame, max_chars: int = MAX_TEXT_CHARS, source: str = "twitter") -> DataFrame:
     """Crawled pages as documents: id the trimmed URL, text from the HTML;
     null HTML and texts over the limit are dropped."""
-    docs = pages.filter(F.col("html").isNotNull()).select(
+    return pages.filter(F.col("html").isNotNull()).select(
         trim_controls(F.col("url")).alias("doc_id"),
-        html_to_text(F.col("html")).alias("text"),
+        F.explode(within_limit(html_to_text(F.col("html")), max_chars)).alias("text"),
         F.lit(source).alias("source"),
     )
-    return docs.filter(F.length("text") <= max_chars)
 
 
 def index_shared_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Index of raw crawled pages from their HTML, without a dictionary."""
-    docs = page_documents(read_table(spark, folder, "pages"))
+    docs = page_documents(spread(read_table(spark, folder, "pages")))
     terms = extract_terms(docs, read_table(spark, folder, "irregular_forms"), None)
     return counts.build_index(docs, terms).rows()
 

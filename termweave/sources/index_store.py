@@ -72,13 +72,14 @@ def write_part(
 ) -> None:
     """Write one part and publish it with its marker.
 
-    TF is written first, range-partitioned by (bucket, term, doc_id) so a
-    common term spreads over several files; DF is then counted from the
-    written TF rows (one per pair), so the analysis upstream runs once.
+    TF is written range-partitioned by (bucket, term, doc_id), so a common
+    term spreads over several files; DF is counted from the same persisted TF
+    rows (one per pair), so the analysis upstream runs once.
     """
     base = f"{root}/parts/{part}"
     tf = index.term_freq.select("doc_id", "term", "tf").withColumn("bucket", term_bucket(F.col("term"), buckets))
     tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
+    key_type = tf.schema["doc_id"].dataType.simpleString()
     try:
         (
             tf.repartitionByRange("bucket", "term", "doc_id")
@@ -87,19 +88,19 @@ def write_part(
             .partitionBy("bucket")
             .parquet(f"{base}/term_freq")
         )
+        # DF has one row per term: hash-partitioned by bucket, each bucket is
+        # one file of a small table.
+        (
+            tf.groupBy("bucket", "term")
+            .agg(F.count(F.lit(1)).alias("df"))
+            .repartition("bucket")
+            .sortWithinPartitions("term")
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(f"{base}/doc_freq")
+        )
     finally:
         tf.unpersist()
-    key_type = tf.schema["doc_id"].dataType.simpleString()
-    stored_tf = spark.read.schema(_schema("term_freq", key_type)).parquet(f"{base}/term_freq")
-    (
-        stored_tf.groupBy("bucket", "term")
-        .agg(F.count(F.lit(1)).alias("df"))
-        .repartitionByRange("bucket", "term")
-        .sortWithinPartitions("bucket", "term")
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(f"{base}/doc_freq")
-    )
     index.doc_counts.select("source", "d").write.mode("overwrite").parquet(f"{base}/doc_counts")
     if status is not None:
         status.write.mode("overwrite").parquet(f"{base}/status")

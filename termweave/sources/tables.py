@@ -130,3 +130,12 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame whose scan gives fewer partitions than the
+    cluster has cores (a small table stored as one row group), so per-row
+    work such as text extraction runs in parallel. Large inputs already split
+    into many partitions and pass through unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
