@@ -148,17 +148,19 @@ def score_term_in_documents(documents: DataFrame, term: str, index: Index, sourc
     return with_tfidf(rows)
 
 
-def score_word_in_texts(docs: DataFrame, word: str, tokens: F.Column, source_docs: int | None = None) -> DataFrame:
+def score_word_in_texts(docs: DataFrame, word: str, tokens: F.Column, holding_path: str) -> DataFrame:
     """Score one word in every document from its tokens alone, with no index.
 
     ``tokens`` is an array column of already normalized tokens. TF is counted
-    per row, and D and DF are two global counts, so the job needs no shuffle
-    beyond the two scalar aggregates and the final ranking.
+    per row with no shuffle; the documents holding the word are written once
+    to ``holding_path``, so D (a count of ``docs``) and DF (a count of the
+    written rows) never re-read the texts.
     """
+    spark = docs.sparkSession
     counted = docs.select("doc_id", F.size(F.filter(tokens, lambda t: t == F.lit(word))).cast("bigint").alias("tf"))
-    counted = counted.withColumn("tf", F.coalesce(F.col("tf"), F.lit(0)).cast("bigint"))
+    counted.filter(F.col("tf") > 0).write.mode("overwrite").parquet(holding_path)
+    holding = spark.read.parquet(holding_path)
     d = docs.select(F.count(F.lit(1))).scalar()
-    holding = counted.filter(F.col("tf") > 0)
     df = holding.select(F.count(F.lit(1))).scalar()
     return holding.select("doc_id", "tf", df.alias("df"), d.alias("d")).withColumn(
         "tfidf", tfidf(F.col("tf"), F.col("d"), F.col("df"))

@@ -51,11 +51,19 @@ def stored_documents(spark: SparkSession, folder: str, workspace: str) -> DataFr
     return spark.read.parquet(path)
 
 
+def written_index(spark: SparkSession, docs: DataFrame, found: DataFrame, root: str) -> Index:
+    """Count D, DF and TF of documents and their term rows, write them as a
+    published snapshot under ``root`` and read it back.
+
+    Joins then plan on the true sizes of written tables rather than on
+    estimates for exploded text, and every later reader skips the analysis.
+    """
+    index_store.write_index(spark, root, build_index(docs, found))
+    return index_store.read_index(spark, root).index
+
+
 def index(spark: SparkSession, folder: str, workspace: str | None = None) -> Index:
     """Build the index of the stored fetches, write it, and read it back."""
     workspace = workspace or new_workspace(spark, "index")
     docs = stored_documents(spark, folder, workspace)
-    built = build_index(docs, terms(spark, folder, docs))
-    root = f"{workspace}/index"
-    index_store.write_index(spark, root, built)
-    return index_store.read_index(spark, root).index
+    return written_index(spark, docs, terms(spark, folder, docs), f"{workspace}/index")

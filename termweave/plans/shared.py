@@ -12,6 +12,8 @@ from termweave.operators import counts, scoring
 from termweave.operators.analysis import extract_terms
 from termweave.operators.joins import broadcast_if_small
 from termweave.operators.ranking import rank_within
+from termweave.plans.common import written_index
+from termweave.session import new_workspace
 from termweave.sources.tables import read_table, spread
 
 DEFAULT_WORD = "thing"
@@ -21,10 +23,12 @@ def search_shared_documents(spark: SparkSession, folder: str, word: str = DEFAUL
     """Rank the prose documents for one word with the minimal analysis:
     plain word tokens, stop words removed case-sensitively, lower-cased; all
     documents count as one source."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
     words = F.regexp_extract_all(F.col("text"), F.lit(WORD_PATTERN), 0)
     normalized = F.transform(F.filter(words, lambda t: ~t.isin(STOP_WORDS)), F.lower)
-    scored = scoring.score_word_in_texts(docs, word.lower(), normalized).filter(positive(F.col("tfidf")))
+    workspace = new_workspace(spark, "word-search")
+    scored = scoring.score_word_in_texts(docs, word.lower(), normalized, f"{workspace}/holding")
+    scored = scored.filter(positive(F.col("tfidf")))
     ranked = rank_within(scored, [], [rounded(F.col("tfidf")).desc(), F.col("doc_id").asc()])
     return ranked.select(F.col("rank").cast("int").alias("rank"), "doc_id", "tf", "df", "d", "tfidf")
 
@@ -41,27 +45,31 @@ def page_documents(pages: DataFrame, max_chars: int = MAX_TEXT_CHARS, source: st
 
 def index_shared_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Index of raw crawled pages from their HTML, without a dictionary."""
-    docs = page_documents(spread(read_table(spark, folder, "pages")))
+    workspace = new_workspace(spark, "pages")
+    page_documents(spread(read_table(spark, folder, "pages"))).write.mode("overwrite").parquet(f"{workspace}/documents")
+    docs = spark.read.parquet(f"{workspace}/documents")
     terms = extract_terms(docs, read_table(spark, folder, "irregular_forms"), None)
-    return counts.build_index(docs, terms).rows()
+    return written_index(spark, docs, terms, f"{workspace}/index").rows()
 
 
 def per_source_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every document and term scored with D and DF of the document's own
     source (a null source is a source of its own)."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    docs = spread(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
     terms = extract_terms(docs, read_table(spark, folder, "irregular_forms"), None)
-    return source_scoped_scores(docs, terms)
+    path = f"{new_workspace(spark, 'per-source')}/term_freq"
+    counts.term_frequency(terms, keys=("source", "doc_id")).write.mode("overwrite").parquet(path)
+    return source_scoped_scores(docs, spark.read.parquet(path))
 
 
-def source_scoped_scores(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """TF-IDF with D and DF scoped to each source.
+def source_scoped_scores(docs: DataFrame, tf: DataFrame) -> DataFrame:
+    """TF-IDF with D and DF scoped to each source, from TF rows
+    ``source, doc_id, term, tf``.
 
     DF and D are joined first (a table of sources by terms, with the small
     per-source D broadcast after a size check), then TF rows join that on
     source and term, so no join is keyed by the few sources alone.
     """
-    tf = counts.term_frequency(terms, keys=("source", "doc_id"))
     df = counts.document_frequency(tf, keys=("source",))
     d = broadcast_if_small(counts.document_count(docs).withColumnRenamed("source", "_src"))
     df = df.withColumnRenamed("source", "_df_source").withColumnRenamed("term", "_df_term")
