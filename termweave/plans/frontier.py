@@ -102,3 +102,91 @@ def fetch_rejects(spark: SparkSession, folder: str) -> DataFrame:
     rejects = docs_ops.fetch_rejects(_frontier(spark, folder), judged, docs_ops.accepted_documents(judged))
     rejects.write.mode("overwrite").parquet(f"{workspace}/quarantine")
     return spark.read.parquet(f"{workspace}/quarantine")
+
+
+# Reference SQL (DuckDB, tables as views under their names) that states what
+# some of these jobs return; the tests compare the jobs with it.
+
+TRIM_CONTROLS_SQL = r"regexp_replace({}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+
+PROCESSED_BEFORE_SQL = """
+SELECT url, seen_at, processed
+FROM frontier
+WHERE processed AND seen_at < TIMESTAMPTZ '2024-03-15 00:00:00+00'
+"""
+
+LOOKUP_DOCUMENTS_SQL = f"""
+SELECT q.query_id, f.url, f.seen_at, f.processed
+FROM web_queries q
+JOIN frontier f ON f.url = {TRIM_CONTROLS_SQL.format("q.value")}
+WHERE q.route = 'document'
+"""
+
+STATUS_LINKS_SQL = f"""
+SELECT post_id, url, seen_at
+FROM (
+    SELECT post_id, ts AS seen_at, {TRIM_CONTROLS_SQL.format("raw")} AS url
+    FROM (SELECT post_id, ts, unnest(urls) AS raw FROM posts WHERE kind = 'status')
+)
+WHERE url <> ''
+"""
+
+EXTRACT_LINKS_SQL = STATUS_LINKS_SQL
+
+UPSERT_FRONTIER_SQL = f"""
+WITH links AS (SELECT url, max(seen_at) AS link_ts FROM ({STATUS_LINKS_SQL}) GROUP BY url)
+SELECT coalesce(f.url, l.url) AS url,
+       CASE WHEN f.seen_at IS NULL THEN l.link_ts
+            WHEN l.link_ts IS NULL THEN f.seen_at
+            ELSE greatest(f.seen_at, l.link_ts) END AS seen_at,
+       coalesce(f.processed, false) AS processed
+FROM frontier f FULL OUTER JOIN links l ON f.url = l.url
+"""
+
+UPSERT_FRONTIER_REQUEUE_SQL = f"""
+WITH links AS (SELECT url, max(seen_at) AS link_ts FROM ({STATUS_LINKS_SQL}) GROUP BY url),
+merged AS (
+    SELECT coalesce(f.url, l.url) AS url, f.seen_at, f.processed, l.link_ts,
+           l.link_ts IS NOT NULL AND (f.seen_at IS NULL OR l.link_ts >= f.seen_at) AS link_wins
+    FROM frontier f FULL OUTER JOIN links l ON f.url = l.url
+)
+SELECT url,
+       CASE WHEN link_wins THEN link_ts ELSE seen_at END AS seen_at,
+       CASE WHEN link_wins THEN false ELSE processed END AS processed
+FROM merged
+"""
+
+CLAIM_OLDEST_SQL = """
+WITH chosen AS (SELECT url FROM frontier WHERE NOT processed ORDER BY seen_at, url LIMIT 1)
+SELECT f.url, f.seen_at, f.processed OR c.url IS NOT NULL AS processed, c.url IS NOT NULL AS claimed
+FROM frontier f LEFT JOIN chosen c ON f.url = c.url
+"""
+
+DRAIN_FRONTIER_IN_ORDER_SQL = """
+SELECT row_number() OVER (ORDER BY seen_at, url) AS claim_seq, url, seen_at
+FROM frontier
+WHERE NOT processed
+"""
+
+READ_POSTS_SQL = """
+SELECT post_id, ts, author.user_id AS user_id, text, coalesce(urls, []::VARCHAR[]) AS urls
+FROM (SELECT DISTINCT * FROM posts WHERE kind = 'status')
+"""
+
+TRACK_KEYWORDS_SQL = r"""
+SELECT post_id, ts, text, urls
+FROM posts
+WHERE kind = 'status'
+  AND coalesce(list_contains(list_transform(regexp_extract_all(text, '[\p{L}\p{N}]+'), lambda w: lower(w)), 'reddit'), false)
+"""
+
+FETCH_DOCUMENTS_SQL = """
+WITH latest AS (
+    SELECT url, arg_max(struct_pack(fetch_id, status, content, error), struct_pack(fetched_at, fetch_id)) AS r
+    FROM responses GROUP BY url
+)
+SELECT f.url, l.r.fetch_id AS fetch_id, l.r.status AS status, l.r.content AS content,
+       CASE WHEN l.r IS NULL THEN 'not fetched' ELSE l.r.error END AS error,
+       (l.r IS NOT NULL AND l.r.error IS NULL AND coalesce(l.r.status = 200, false) AND l.r.content IS NOT NULL) AS ok
+FROM frontier f LEFT JOIN latest l ON f.url = l.url
+"""

@@ -171,3 +171,14 @@ def search_stored(stored: index_store.StoredIndex, queries: DataFrame, irregular
     return scored.select(
         "query_id", "lemma", "doc_id", "tf", "df", tfidf(F.col("tf"), idx.d(), F.col("df")).alias("tfidf")
     )
+
+
+# Reference SQL (DuckDB) for request parsing; the tests compare the job with it.
+PARSE_REQUESTS_SQL = """
+SELECT request_id,
+       CASE WHEN coalesce(len(p), 0) = 2 THEN p[1] END AS doc_id,
+       CASE WHEN coalesce(len(p), 0) = 2 THEN p[2] END AS term,
+       CAST(coalesce(len(p), 0) AS INTEGER) AS n_pieces,
+       coalesce(len(p), 0) = 2 AS valid
+FROM (SELECT request_id, list_filter(string_split(args, ' '), lambda x: x <> '') AS p FROM score_requests)
+"""

@@ -77,3 +77,23 @@ def source_scoped_scores(docs: DataFrame, tf: DataFrame) -> DataFrame:
     on = F.col("source").eqNullSafe(F.col("_df_source")) & (F.col("term") == F.col("_df_term"))
     joined = tf.join(df_d, on).select("source", "doc_id", "term", "tf", "df", "d")
     return joined.withColumn("tfidf", tfidf(F.col("tf"), F.col("d"), F.col("df")))
+
+
+# Reference SQL (DuckDB) for the one-word search over the prose documents.
+SEARCH_SHARED_DOCUMENTS_SQL = r"""
+WITH words AS (
+    SELECT doc_id,
+           list_transform(
+               list_filter(regexp_extract_all(text, '[\p{L}\p{N}]+'), lambda t: NOT list_contains(%s, t)),
+               lambda t: lower(t)) AS ws
+    FROM documents
+),
+holding AS (
+    SELECT doc_id, CAST(len(list_filter(ws, lambda t: t = 'thing')) AS BIGINT) AS tf FROM words
+    WHERE len(list_filter(ws, lambda t: t = 'thing')) > 0
+),
+counts AS (SELECT (SELECT count(*) FROM documents) AS d, (SELECT count(*) FROM holding) AS df)
+SELECT CAST(row_number() OVER (ORDER BY round(tfidf, 6) DESC, doc_id) AS INTEGER) AS rank, doc_id, tf, df, d, tfidf
+FROM (SELECT h.doc_id, h.tf, c.df, c.d, h.tf * ln(c.d / c.df) AS tfidf FROM holding h, counts c)
+WHERE tfidf > 0
+""" % ("[" + ", ".join("'%s'" % w for w in STOP_WORDS) + "]")
