@@ -3,16 +3,18 @@ fetches, and building an index written to the shared work folder."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave.functions.text import DEFAULT_SOURCE
 from termweave.operators.analysis import extract_terms
 from termweave.operators.counts import Index, build_index
 from termweave.operators.documents import accepted_documents, judge_fetches
-from termweave.session import new_workspace
-from termweave.sources import index_store
+from termweave.session import new_workspace, work_root
+from termweave.sources import index_store, storage
 from termweave.sources.dictionary import load_dictionary
-from termweave.sources.tables import read_table, spread
+from termweave.sources.tables import read_table, spread, table_path
 
 
 def responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,8 +64,37 @@ def written_index(spark: SparkSession, docs: DataFrame, found: DataFrame, root:
     return index_store.read_index(spark, root).index
 
 
-def index(spark: SparkSession, folder: str, workspace: str | None = None) -> Index:
-    """Build the index of the stored fetches, write it, and read it back."""
-    workspace = workspace or new_workspace(spark, "index")
+INDEX_INPUTS = ("responses", "irregular_forms", "dictionary")
+
+
+def build_index_root(spark: SparkSession, folder: str) -> str:
+    """Build the index of the stored fetches in a new work folder; return its root."""
+    workspace = new_workspace(spark, "index")
     docs = stored_documents(spark, folder, workspace)
-    return written_index(spark, docs, terms(spark, folder, docs), f"{workspace}/index")
+    written_index(spark, docs, terms(spark, folder, docs), f"{workspace}/index")
+    return f"{workspace}/index"
+
+
+def index_root(spark: SparkSession, folder: str, fresh: bool = False) -> str:
+    """Root of a published index of the folder's stored fetches.
+
+    An index built earlier from the very same input files (same names, sizes
+    and modification times) is reused, as a serving system reads its stored
+    counts; otherwise, or with ``fresh``, it is built and published for later
+    readers. Publishing is a marker naming the finished index folder.
+    """
+    key = storage.fingerprint(spark, [table_path(folder, name) for name in INDEX_INPUTS])
+    registry = f"{work_root(spark)}/termweave/published-indexes/{key}"
+    if not fresh:
+        for name in storage.list_names(spark, registry):
+            root = storage.read_marker(spark, f"{registry}/{name}")
+            if index_store.committed_parts(spark, root):
+                return root
+    root = build_index_root(spark, folder)
+    storage.write_marker(spark, f"{registry}/{uuid.uuid4().hex}", root)
+    return root
+
+
+def index(spark: SparkSession, folder: str, fresh: bool = False) -> Index:
+    """The index of the folder's stored fetches, as read from storage."""
+    return index_store.read_index(spark, index_root(spark, folder, fresh)).index

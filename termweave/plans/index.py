@@ -38,12 +38,12 @@ def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_index(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, term, tf, df, d``; the three count tables are written to the work folder."""
-    return common.index(spark, folder).rows()
+    return common.index(spark, folder, fresh=True).rows()
 
 
 def persist_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index written as a published snapshot and read back."""
-    return common.index(spark, folder).rows()
+    return common.index(spark, folder, fresh=True).rows()
 
 
 def tfidf_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,9 +151,7 @@ def score_term_across_corpus(
 def search_written_index(spark: SparkSession, folder: str) -> DataFrame:
     """Term searches answered from a written index, reading only the storage
     buckets that can hold the searched lemmas."""
-    workspace = new_workspace(spark, "written")
-    common.index(spark, folder, workspace)
-    stored = index_store.read_index(spark, f"{workspace}/index")
+    stored = index_store.read_index(spark, common.index_root(spark, folder))
     return search_stored(stored, _queries(spark, folder, "term"), common.irregular_forms(spark, folder))
 
 

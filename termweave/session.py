@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 # Settings the jobs are tuned for: adaptive execution (runtime broadcast
 # conversion by measured size, partition coalescing and skew-join splitting),
 # UTC timestamps and the RocksDB state store for streaming state that outgrows
-# memory.
+# memory. Derived term tables are written before they are joined, so static
+# size estimates come from real files.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

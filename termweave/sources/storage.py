@@ -55,3 +55,24 @@ def read_marker(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every file under ``paths`` (name, size, modification
+    time); it changes whenever a file is added, removed or rewritten."""
+    import hashlib
+
+    digest = hashlib.sha256()
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            digest.update(f"missing:{path}".encode())
+            continue
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    return digest.hexdigest()[:24]

@@ -198,8 +198,7 @@ def answer_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     quarantine log.
     """
     workspace = new_workspace(spark, "answers")
-    common.index(spark, folder, workspace)
-    root = f"{workspace}/index"
+    root = common.index_root(spark, folder)
     answers_root = f"{workspace}/answers"
     rejects_root = f"{workspace}/quarantine"
 
