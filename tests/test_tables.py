@@ -53,3 +53,16 @@ def test_rejects_and_documents_cover_the_frontier(spark, folder):
     in_frontier = fetched.join(docs, "url", "left_semi").count()
     assert rejects.count() + in_frontier == fetched.count()
     assert rejects.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_ranks_equal_a_window_numbering(spark, folder):
+    from pyspark.sql import Window
+
+    from termweave.functions.scoring import positive, rounded
+
+    found = search.search_term(spark, folder).filter(positive(F.col("tfidf")))
+    w = Window.partitionBy("query_id").orderBy(rounded(F.col("tfidf")).desc(), F.col("doc_id").asc())
+    expected = found.select("query_id", "doc_id", F.row_number().over(w).alias("rank"))
+    got = search.rank_results(spark, folder).select("query_id", "doc_id", "rank")
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
