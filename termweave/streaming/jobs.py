@@ -14,9 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.functions.text import DEFAULT_SOURCE
 from termweave.operators import links
-from termweave.operators.documents import accepted_documents, judge_fetches
+from termweave.operators.documents import accepted_documents
 from termweave.operators.documents import fetch_rejects as rejects_of
 from termweave.operators.ranking import rank_within
 from termweave.operators.scoring import answer_requests
@@ -307,19 +306,3 @@ def fetch_live_pages(spark: SparkSession, folder: str, fetcher: Callable | None
     fetched.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
-
-__all__ = [
-    "DEFAULT_SOURCE",
-    "answer_score_requests",
-    "compact",
-    "fetch_live_pages",
-    "index_linked_pages",
-    "index_pending_documents",
-    "ingest_post_links",
-    "judge_fetches",
-    "stream_counts",
-    "stream_distinct_postings",
-    "stream_index",
-    "stream_links",
-    "stream_pending_urls",
-]
