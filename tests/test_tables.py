@@ -66,3 +66,27 @@ def test_ranks_equal_a_window_numbering(spark, folder):
     got = search.rank_results(spark, folder).select("query_id", "doc_id", "rank")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_stage_taps_count_each_stage(spark, folder, built):
+    taps = {r["tag"]: r["n_rows"] for r in index.observe_stage(spark, folder).collect()}
+    assert taps["responses"] == spark.read.parquet(os.path.join(folder, "responses.parquet")).count()
+    assert taps["documents"] == analysis.accept_documents(spark, folder).count()
+    assert taps["tokens"] == analysis.tokenize(spark, folder).count()
+    assert taps["terms"] == analysis.extract_terms(spark, folder).count()
+    assert taps["postings"] == built.count()
+
+
+def test_score_json_has_null_for_nan(spark, folder):
+    import json
+    import math
+
+    exported = {r["request_id"]: json.loads(r["json"]) for r in search.export_scores_json(spark, folder).collect()}
+    scores = {r["request_id"]: r["tfidf"] for r in search.score_pairs(spark, folder).collect()}
+    assert exported.keys() == scores.keys()
+    for rid, obj in exported.items():
+        assert set(obj) == {"url", "term", "score"}
+        if math.isnan(scores[rid]) or math.isinf(scores[rid]):
+            assert obj["score"] is None
+        else:
+            assert obj["score"] == pytest.approx(scores[rid], rel=1e-9)
