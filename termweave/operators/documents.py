@@ -130,20 +130,33 @@ def accept_documents(
     return accepted_documents(judge_fetches(responses, allowed, max_chars, source))
 
 
-def fetch_rejects(frontier: DataFrame, judged: DataFrame, documents: DataFrame) -> DataFrame:
-    """Frontier URLs without an accepted document, with the reason of their
-    latest fetch (greatest ``fetched_at``, then ``fetch_id``) or 'not fetched'."""
+def latest_reasons(judged: DataFrame) -> DataFrame:
+    """``url, reason`` of each URL's latest fetch (greatest ``fetched_at``,
+    then ``fetch_id``); ``reason`` is null when that fetch was accepted."""
     latest = judged.groupBy("url").agg(
         F.max_by(F.struct("reason"), F.struct("fetched_at", "fetch_id")).alias("_latest"),
     )
+    return latest.select("url", F.col("_latest.reason").alias("reason"))
+
+
+def rejects_of(frontier: DataFrame, reasons: DataFrame, documents: DataFrame) -> DataFrame:
+    """Frontier URLs without an accepted document, with the reason of their
+    latest fetch from ``latest_reasons``, or 'not fetched'."""
     missing = frontier.join(documents.select(F.col("doc_id").alias("url")), "url", "left_anti")
-    return missing.join(latest, "url", "left").select(
+    found = reasons.withColumn("_fetched", F.lit(True))
+    return missing.join(found, "url", "left").select(
         "url",
-        F.when(F.col("_latest").isNull(), F.lit(NOT_FETCHED)).otherwise(F.col("_latest.reason")).alias("reason"),
+        F.when(F.col("_fetched").isNull(), F.lit(NOT_FETCHED)).otherwise(F.col("reason")).alias("reason"),
         "processed",
     )
 
 
+def fetch_rejects(frontier: DataFrame, judged: DataFrame, documents: DataFrame) -> DataFrame:
+    """Frontier URLs without an accepted document, with the reason of their
+    latest fetch or 'not fetched'."""
+    return rejects_of(frontier, latest_reasons(judged), documents)
+
+
 def latest_fetches(frontier: DataFrame, responses: DataFrame) -> DataFrame:
     """Each frontier URL with its latest stored fetch, or 'not fetched'.
 

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.operators import links
-from termweave.operators.documents import accepted_documents
-from termweave.operators.documents import fetch_rejects as rejects_of
+from termweave.operators.documents import accepted_documents, latest_reasons, rejects_of
 from termweave.operators.ranking import rank_within
 from termweave.operators.scoring import answer_requests
 from termweave.plans import common
@@ -241,7 +240,12 @@ def index_pending(
     judged = common.judged(spark, folder)
     judged.write.mode("overwrite").parquet(f"{workspace}/fetches")
     judged = spark.read.parquet(f"{workspace}/fetches")
-    docs = accepted_documents(judged)
+    # Accepted documents and each URL's latest verdict are computed once;
+    # every batch of pending URLs joins the written tables.
+    accepted_documents(judged).write.mode("overwrite").parquet(f"{workspace}/documents")
+    latest_reasons(judged).write.mode("overwrite").parquet(f"{workspace}/latest_reasons")
+    docs = spark.read.parquet(f"{workspace}/documents")
+    reasons = spark.read.parquet(f"{workspace}/latest_reasons")
     irregular, dictionary = common.irregular_forms(spark, folder), common.dictionary(spark, folder)
     pending_root = f"{workspace}/pending"
     frontier_now = versioned.read_version(spark, frontier_root)
@@ -251,7 +255,7 @@ def index_pending(
         urls = batch.select("url", "seen_at", "processed").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             matched = docs.join(urls.select(F.col("url").alias("doc_id")), "doc_id", "left_semi")
-            refused = rejects_of(urls, judged, docs).select(
+            refused = rejects_of(urls, reasons, docs).select(
                 F.col("url").alias("doc_id"), F.lit(None).cast("bigint").alias("fetch_id"), F.col("reason").alias("status")
             )
             index_batch(spark, root, batch_id, matched, refused, irregular, dictionary)
