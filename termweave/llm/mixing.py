@@ -74,7 +74,7 @@ def replicate(
     id_col: str = "doc_id",
 ) -> DataFrame:
     """The columns of ``docs`` for every drawn copy, in one random order, with
-    ``copy`` (from 1 within a document) and ``rate`` added."""
+    ``copy`` (a number of its own within a document) and ``rate`` added."""
     rates = repetition_rates(docs, weights, repetition, temperature, source_col)
     rates = rates.withColumn("parts", F.greatest(F.ceil(F.col("rate") / MAX_MEAN), F.lit(1)))
     rates = rates.withColumn("mean", F.col("rate") / F.col("parts")).withColumn("sums", F.expr(_CUMULATIVE))

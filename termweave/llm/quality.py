@@ -122,3 +122,13 @@ def apply_rules(
     cleaned = F.when(F.size("removed") > 0, F.array_join(rest, "\n")).otherwise(text)
     rows = rows.withColumns({"base_failed": failed, "words_left": F.col("n_words") - lost, "cleaned": cleaned})
     return rows.withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= MIN_WORDS_LEFT * F.col("n_words"))).drop("frequent", "removed")
+
+
+def keep_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source", share: float = LINE_SHARE, at_least: int = LINE_DOCUMENTS) -> DataFrame:
+    """The documents that the rules keep, without their boilerplate lines and
+    otherwise unchanged."""
+    judged = apply_rules(docs, text_col, host_col, share, at_least)
+    # A generator instead of a filter: the optimizer would push a filter on
+    # the verdict down and compute the whole profile twice.
+    kept = judged.select(F.explode(F.when(F.col("kept"), F.array(F.struct("row", "cleaned")))).alias("kept"))
+    return kept.select(*[F.col("kept.cleaned" if c == text_col else f"kept.row.`{c}`").alias(c) for c in docs.columns])

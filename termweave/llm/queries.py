@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm import exact_dedup, mixing, quality, shards, url_filter
+from termweave.llm import exact_dedup, mixing, packing, quality, shards, simhash, url_filter
 
 SHARDS = 40
+SHINGLE_WORDS = 3
+MAX_BIT_DISTANCE = 2
 
 # Verdict, then host and path; the longest rule that fits an address decides.
 URL_RULES = [
@@ -67,3 +69,14 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents replicated so that small sources gain weight, shuffled."""
     return mixing.replicate(_documents(spark, folder))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of each document and its group of near copies."""
+    return simhash.mark_near_copies(_documents(spark, folder).select("doc_id", "text"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences; the
+    token ids themselves are left out and stand as a checksum."""
+    return packing.pack(_documents(spark, folder).select("doc_id", "text"), with_ids=False)
