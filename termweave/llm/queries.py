@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm import exact_dedup, mixing, packing, quality, shards, simhash, url_filter
+from termweave.llm import exact_dedup, mixing, packing, passages, quality, shards, simhash, url_filter
 
 SHARDS = 40
 SHINGLE_WORDS = 3
@@ -80,3 +80,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences; the
     token ids themselves are left out and stand as a checksum."""
     return packing.pack(_documents(spark, folder).select("doc_id", "text"), with_ids=False)
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands elsewhere in the corpus, and a
+    checksum of what is left of it."""
+    cut = passages.remove_passages(_documents(spark, folder).select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
