@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm import exact_dedup, mixing, packing, passages, quality, shards, simhash, url_filter
+from termweave.llm import exact_dedup, mixing, packing, passages, quality, shards, simhash, toxicity, url_filter
 
 SHARDS = 40
 SHINGLE_WORDS = 3
@@ -90,3 +90,11 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; a third of the ids is held out of learning."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = toxicity.score_toxicity(_documents(spark, folder), labels, ~held_out)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
