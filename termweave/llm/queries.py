@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm import exact_dedup, mixing, packing, passages, quality, shards, simhash, toxicity, url_filter
+from termweave.llm import exact_dedup, mixing, packing, passages, quality, shards, simhash, suffix_tree, toxicity, url_filter
 
 SHARDS = 40
 SHINGLE_WORDS = 3
@@ -98,3 +98,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     scored = toxicity.score_toxicity(_documents(spark, folder), labels, ~held_out)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def suffix_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a suffix tree and under word
+    frequencies alone; a fifth of the ids is held out of learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    scored = suffix_tree.score_texts(_documents(spark, folder), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -31,18 +31,24 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[0][:n], _POWERS[1][:n]
 
 
-def gram_hashes(data: np.ndarray, gram: int = GRAM) -> np.ndarray:
-    """A 64-bit hash of the ``gram`` bytes at every position."""
-    up, down = _powers(len(data))
+def span_hashes(data: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """A 64-bit hash of the bytes between each start and end; equal bytes have
+    equal hashes wherever they stand."""
+    up, down = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up, out=sums[1:])
-    hashes = (sums[gram:] - sums[:-gram]) * down[: len(data) - gram + 1]
+    np.cumsum(_BYTE_VALUES[data] * up[:-1], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * down[starts]
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(32)
     return hashes
 
 
+def gram_hashes(data: np.ndarray, gram: int = GRAM) -> np.ndarray:
+    """A 64-bit hash of the ``gram`` bytes at every position."""
+    return span_hashes(data, slice(0, len(data) - gram + 1), slice(gram, None))
+
+
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     done = 1
     while done < width:
