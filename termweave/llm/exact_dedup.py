@@ -68,7 +68,8 @@ def mark_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
-    path = new_workspace(spark, "text-digests")
+    workspace = new_workspace(spark, "text-digests")
+    path = f"{workspace}/digests"
     docs.select(
         F.col(id_col).alias("doc_id"),
         text_digest(text).alias("digest"),
@@ -84,6 +85,10 @@ def mark_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     shared = marked.filter("possible")
     order = F.struct(*_preference(F.col("n_chars"), F.col("doc_id")), F.col("row"))
     groups = shared.groupBy(F.col("digest").alias("group")).agg(F.min(order).alias("best"), F.count(F.lit(1)).alias("group_size"))
+    # Written first, the groups join as a table of their own, and adaptive
+    # execution can split the rows of a large group over tasks.
+    groups.write.parquet(f"{workspace}/groups")
+    groups = spark.read.parquet(f"{workspace}/groups")
     settled = shared.join(groups, F.col("digest") == F.col("group")).select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
