@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.operators import counts
-from termweave.operators import scoring
+from termweave.operators import counts, related, scoring
 from termweave.plans import common
 from termweave.session import new_workspace
 
@@ -59,6 +58,9 @@ def top_terms_per_document(spark: SparkSession, folder: str, k: int = 10) -> Dat
     return scoring.top_terms_per_document(common.index(spark, folder).scored(), k)
 
 
+def related_documents(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each document the ``k`` others with the most similar term scores."""
+    return related.related_documents(tfidf_matrix(spark, folder), k)
 
 
 STAGES = ("responses", "documents", "tokens", "terms", "postings")

@@ -157,6 +157,18 @@ def read_index(spark: SparkSession, root: str, parts: list[str] | None = None) -
     return StoredIndex(Index(doc_counts, doc_freq, term_freq), parts, buckets, status)
 
 
+def buckets_of(lemmas: DataFrame, buckets: int) -> list[int]:
+    """The storage buckets that can hold the ``lemma`` values; at most ``buckets``."""
+    found = lemmas.select(term_bucket(F.col("lemma"), buckets).alias("bucket")).distinct()
+    return sorted(r["bucket"] for r in found.collect())
+
+
+def only_buckets(index: Index, buckets: list[int]) -> Index:
+    """The index with the terms of some storage buckets; a scan skips the others."""
+    held = F.col("bucket").isin(buckets)
+    return Index(index.doc_counts, index.doc_freq.filter(held), index.term_freq.filter(held))
+
+
 def write_index(spark: SparkSession, root: str, index: Index, buckets: int = DEFAULT_BUCKETS, status: DataFrame | None = None) -> str:
     """Write a whole index as a new compacted part that replaces all before it."""
     names = storage.list_names(spark, f"{root}/_committed")

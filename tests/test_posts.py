@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import defaultdict
 from datetime import timedelta
 
@@ -9,6 +10,7 @@ import pytest
 
 from termweave.operators import links
 from termweave.plans import common, index, posts
+from termweave.sources import index_store
 from termweave.sources.tables import read_table
 
 
@@ -56,3 +58,21 @@ def test_term_trends(spark, folder, keyword_posts):
     }
     got = posts.term_trends(spark, folder).collect()
     assert {(r["day"], r["term"]): (r["n_posts"], r["n_documents"], r["change"]) for r in got} == want and len(got) == len(want)
+
+
+def test_searches_for_post_terms(spark, folder):
+    used = {r["term"] for r in posts.score_posts(spark, folder).select("term").distinct().collect()}
+    scored = common.index(spark, folder).scored().collect()
+    want = sorted((r["term"], r["doc_id"], r["tf"], r["df"], r["tfidf"]) for r in scored if r["term"] in used)
+    found = posts.search_post_terms(spark, folder)
+    assert sorted(map(tuple, found.collect())) == want
+
+
+def test_searches_skip_storage_buckets(spark, folder):
+    stored = index_store.read_index(spark, common.index_root(spark, folder))
+    lemmas = spark.createDataFrame([("have",), ("thing",)], "lemma string")
+    buckets = index_store.buckets_of(lemmas, stored.buckets)
+    assert 1 <= len(buckets) <= 2
+    part = index_store.only_buckets(stored.index, buckets).term_freq
+    assert {r["bucket"] for r in part.select("bucket").distinct().collect()} <= set(buckets)
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket", part._jdf.queryExecution().toString())
