@@ -8,9 +8,9 @@ row per task, not one task for all its fetches.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.text import (
@@ -106,18 +106,23 @@ def accepted_documents(judged: DataFrame) -> DataFrame:
     aggregation. A filter on ``reason`` before it would be pushed into the
     scan together with a second copy of the text extraction.
     """
+    return _pick_accepted(judged, F.min_by).drop("fetched_at")
+
+
+def latest_documents(judged: DataFrame) -> DataFrame:
+    """One row per document id: the text of its latest accepted fetch, with
+    its ``fetched_at``. A later refused fetch changes nothing."""
+    return _pick_accepted(judged, F.max_by)
+
+
+def _pick_accepted(judged: DataFrame, pick: Callable[[Column, Column], Column]) -> DataFrame:
     accepted = F.col("reason").isNull()
-    first = F.min_by(
-        F.when(accepted, F.struct("fetch_id", "text", "source")),
+    picked = pick(
+        F.when(accepted, F.struct("fetched_at", "fetch_id", "text", "source")),
         F.when(accepted, F.struct("fetched_at", "fetch_id")),
     )
-    picked = judged.groupBy("doc_id").agg(first.alias("_w")).filter(F.col("_w").isNotNull())
-    return picked.select(
-        "doc_id",
-        F.col("_w.fetch_id").alias("fetch_id"),
-        F.col("_w.text").alias("text"),
-        F.col("_w.source").alias("source"),
-    )
+    docs = judged.groupBy("doc_id").agg(picked.alias("_w")).filter(F.col("_w").isNotNull())
+    return docs.select("doc_id", "_w.fetched_at", "_w.fetch_id", "_w.text", "_w.source")
 
 
 def accept_documents(

@@ -22,7 +22,7 @@ from termweave.plans import common
 from termweave.session import new_workspace
 from termweave.sources import index_store, versioned
 from termweave.sources.tables import read_table, stream_table
-from termweave.streaming import segments
+from termweave.streaming import refresh, segments
 from termweave.streaming.fetcher import fetch_pages, offline_fetcher
 from termweave.streaming.indexer import index_batch, run_index_stream
 
@@ -163,6 +163,15 @@ def stream_index(spark: SparkSession, folder: str) -> DataFrame:
     return stored.index.rows()
 
 
+def refresh_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index of the latest accepted text of every page, after streaming
+    every landed fetch."""
+    root = f"{new_workspace(spark, 'refresh')}/index"
+    fetches = stream_table(spark, folder, "responses", max_files_per_trigger=1)
+    _run(refresh.run_refresh_stream(fetches, root, common.irregular_forms(spark, folder), common.dictionary(spark, folder)))
+    return refresh.read_refreshed(spark, root).rows()
+
+
 def stream_counts(spark: SparkSession, folder: str) -> DataFrame:
     """All-time D, DF and TF after every landed fetch, as published per batch."""
     root = f"{new_workspace(spark, 'stream-counts')}/counts"
