@@ -104,3 +104,17 @@ def test_pipeline(spark, data_dir):
     stage = docs
     for _, step in corpus_pipeline.STAGES[:-1]:
         assert step(spark, stage, folder).columns == docs.columns
+
+
+def test_long_contexts_are_used(spark):
+    # The next word follows from the third last one together with the two after it.
+    rng = np.random.default_rng(2)
+    texts = []
+    for _ in range(300):
+        bits = list(rng.integers(0, 2, 3))
+        while len(bits) < 80:
+            bits.append(sum(bits[-3:]) % 2 if rng.random() < 0.95 else rng.integers(0, 2))
+        texts.append(" ".join("ab"[b] for b in bits))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    sums = suffix_tree.score_texts(table, F.col("doc_id") % 5 != 1).filter("doc_id % 5 = 1").agg(F.sum("score"), F.sum("base_score")).first()
+    assert sums[0] > 0.5 * sums[1]
