@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 TRAINING_DOCUMENTS = 10_000
 PREFIXES = (4, 5)
 LEAST_DOCUMENTS = 3  # toxic documents that must hold a piece of evidence
-LEAST_SIGNIFICANCE = 10.8  # likelihood ratio, one in a thousand by chance
+LEAST_SIGNIFICANCE = 18.0  # likelihood ratio; chance reaches it once in 50,000 pieces
 TOXIC_SCORE = 0.7
 REMEMBERED_WORDS = 1_000_000  # per Python worker
 
@@ -152,12 +152,19 @@ def learn_evidence(labelled: DataFrame, model: np.ndarray) -> tuple[dict[str, fl
     found = {r["evidence"]: (r["clean"], r["toxic"]) for r in counts.filter((F.col("toxic") >= LEAST_DOCUMENTS) | (F.col("evidence") == "")).collect()}
     all_clean, all_toxic = found.pop("", (0, 0))
     prior, weights = math.log((all_toxic + 0.5) / (all_clean + 0.5)), {}
-    for name, (clean, toxic) in found.items():
+    explained: dict[str, tuple[int, int]] = {}  # by first letters: the strongest longer evidence
+    for name in sorted(found, key=len, reverse=True):
+        clean, toxic = found[name]
         share = (clean + toxic) / (all_clean + all_toxic)
         surprise = 2 * (toxic * math.log(toxic / (share * all_toxic)) + (clean and clean * math.log(clean / (share * all_clean))))
         weight = math.log((toxic + 0.5) / (all_toxic + 1)) - math.log((clean + 0.5) / (all_clean + 1))
-        if weight > 0 and surprise >= LEAST_SIGNIFICANCE:
+        # First letters must not be telling only because of one word that has them.
+        toxic_word, clean_word = explained.get(name, (0, 0))
+        others_clean = (clean - clean_word) * all_toxic > (toxic - toxic_word) * all_clean
+        if weight > 0 and surprise >= LEAST_SIGNIFICANCE and not others_clean:
             weights[name] = weight
+            for letters in {name[:n] for n in PREFIXES} - {name}:
+                explained[letters] = max(explained.get(letters, (0, 0)), (toxic, clean))
     return weights, prior
 
 
