@@ -14,7 +14,7 @@ ones. A document is as toxic as its most telling word, so length does not
 count. Documents without words get the score of no evidence.
 
 Labels are learned from at most ``TRAINING_DOCUMENTS`` labelled documents,
-chosen by a hash of their ids; equal texts count once.
+chosen by a hash of their ids; near copies with one label count once.
 """
 
 from __future__ import annotations
@@ -181,6 +181,13 @@ class WordWeights(dict):
         return found
 
 
+def _least_triple(words: Column) -> Column:
+    """The smallest hash among the word triples of a text, which its near
+    copies mostly share; a shorter text counts as one triple."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0)))
+    return F.array_min(F.transform(starts, lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from 0.7 on).
 
@@ -191,7 +198,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, text_
     model = letter_model(texts)
     usable = labels.select("doc_id", "toxic").filter("toxic IS NOT NULL AND doc_id IS NOT NULL").filter(learn_from)
     chosen = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    labelled = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").dropDuplicates(["text"])
+    labelled = texts.join(F.broadcast(chosen), "doc_id").withColumn("words", F.split("text", r"\s+"))
+    labelled = labelled.groupBy("toxic", _least_triple(F.col("words"))).agg(F.min("text").alias("text")).select("text", "toxic")
     weights, prior = learn_evidence(labelled, model)
     shared = docs.sparkSession.sparkContext.broadcast((weights, model))
 
