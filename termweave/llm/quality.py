@@ -7,8 +7,8 @@ boilerplate. It is removed from the texts, and a document that consists mostly
 of such lines is rejected.
 
 Copies of a document must not turn its own lines into boilerplate, so a line
-counts the distinct documents around it: each is known by the smallest hash
-among its other lines, which copies and most near copies share.
+counts distinct documents: each is known by a hash of all its lines. Pages that
+share a template and differ in a single line therefore count one by one.
 
 Lines are compared by a hash of their trimmed, lower-cased text. Null texts have no
 words and fail. Null hosts form a host of their own. A host has at most
@@ -86,10 +86,8 @@ def boilerplate_lines(docs: DataFrame, text_col: str = "text", host_col: str = "
     text = F.coalesce(F.col(text_col), F.lit(""))
     hashes = F.array_sort(F.array_distinct(F.transform(_with_word(_lines(text)), _line_hash)))
     rows = docs.select(F.col(host_col).alias("host"), hashes.alias("hashes"))
-    lines = rows.select("host", F.explode("hashes").alias("line"), F.col("hashes")[0].alias("first"), F.get("hashes", F.lit(1)).alias("second"))
-    around = lines.select("host", "line", F.when(F.col("line") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("document"))
-    # A document of one line has nothing around it; all of them count once.
-    per_line = around.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+    lines = rows.select("host", F.xxhash64("hashes").alias("document"), F.explode("hashes").alias("line"))
+    per_line = lines.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
     sizes = docs.groupBy(F.col(host_col).alias("of")).agg(F.count(F.lit(1)).alias("documents"))
     common = per_line.filter(F.col("n") >= at_least).join(sizes, F.col("host").eqNullSafe(F.col("of")))
     return common.filter(F.col("n") > share * F.col("documents")).groupBy("host").agg(F.collect_list("line").alias("frequent"))

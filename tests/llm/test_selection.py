@@ -38,6 +38,17 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert kept == {**dict(enumerate(own)), **{i: t for i, t, _ in rows if 100 <= i < 200}}
 
 
+def test_template_pages_count_one_by_one(spark):
+    # Made-up pages: many template lines and one line of their own.
+    template = "\n".join(f"menu entry {k} of the site" for k in range(40))
+    pages = [(i, f"{template}\nstory {i}", "a") for i in range(400)]
+    few = "\n".join(" ".join(f"notice{k}x{j}" for j in range(20)) for k in range(5))
+    pages += [(1000 + i, f"{few}\nitem {i}", "b") for i in range(60)]
+    table = spark.createDataFrame(pages, "doc_id int, text string, source string")
+    assert {r["host"]: len(r["frequent"]) for r in quality.boilerplate_lines(table).collect()} == {"a": 40, "b": 5}
+    assert quality.keep_documents(table).count() == 0
+
+
 def test_address_rules(spark):
     cases = {
         "http://WWW.Example.com/en/1?x=/de/": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
