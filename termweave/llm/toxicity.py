@@ -53,7 +53,7 @@ _SIGN_OF_BYTE[97:123] = _SIGN_OF_BYTE[65:91] = np.arange(26)
 _SIGN_OF_BYTE[128:] = OTHER
 
 _LETTER = re.compile(r"[^\W\d_]")
-_STRETCHED = re.compile(r"(.)\1\1|(.)\2.*(.)\3")
+_DISGUISED = re.compile(r"(.)\1|[\W\d_]")  # a doubled letter, or anything but letters
 _SPACED = re.compile(r"(?<!\S)(?:\S[ ]+){2,}\S(?!\S)")
 
 
@@ -109,13 +109,14 @@ def restore(written: str, model: list) -> str:
 
 
 def readings(word: str, model: list) -> list[str]:
-    """The plain words that a written word may stand for."""
+    """The plain words that a written word may stand for. Signs at its edges
+    may be punctuation or letters (``!diot``), so it is read both ways."""
     plain = word.strip(EDGES)
-    if not plain or not _LETTER.search(plain):
-        return []
-    if plain.isalpha() and not _STRETCHED.search(plain):
-        return [plain]
-    return [plain, *restore(word.rstrip(".,;:?\"'"), model).split()]
+    found = [plain] if _LETTER.search(plain) else []
+    for written in {plain, word.strip(".,;:?\"'")}:
+        if _DISGUISED.search(written):
+            found += restore(written, model).split()
+    return found
 
 
 def evidence(word: str) -> list[str]:

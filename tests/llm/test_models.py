@@ -55,6 +55,23 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert all(0 <= r["score"] <= 1 for r in got.values())
 
 
+def test_light_disguises_are_restored(spark):
+    rng = np.random.default_rng(3)
+    plain = ["".join(rng.choice(list("aeiou") + list("nrstl"), 5)) for _ in range(200)]
+    insults = ["grumbold", "bozegat", "izorgam"]
+    rows = [(i, " ".join([*rng.choice(plain, 40), *(insults if i % 5 == 0 else [])]), int(i % 5 == 0)) for i in range(400)]
+    # The made-up insults with one doubled letter, in signs only, or with a sign first or last.
+    written = [f"{w[:k]}{w[k - 1:]}" for w in insults for k in range(1, len(w) + 1)]
+    written += ["8023647", "802364+!", "!zorgam", "!zorgam!", "grummbold!", "(grumbold)"]
+    rows += [(1000 + i, f"{plain[0]} {w}", None) for i, w in enumerate(written)]
+    rows += [(2000 + i, f"{plain[0]} {w}", None) for i, w in enumerate(["2024", "(17)", "!", "--", f"{plain[1]}!"])]
+    table = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    scored = toxicity.score_toxicity(table, table.select("doc_id", "toxic"), F.col("doc_id") % 3 != 1)
+    got = {r["doc_id"]: r["predicted"] for r in scored.filter("doc_id >= 1000").collect()}
+    assert [w for i, w in enumerate(written) if not got[1000 + i]] == []
+    assert [got[i] for i in range(2000, 2005)] == [0] * 5
+
+
 def test_suffix_tree_scores(spark, docs):
     rows = docs.select("doc_id", "text").collect()
     tokens = [(d, re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in t or "")) + [None]) for d, t in rows]
