@@ -19,6 +19,7 @@ one token. Repeated rows are packed as often as they occur.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -35,6 +36,7 @@ from pyspark.sql import types as T
 from termweave.session import new_workspace
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+ADDED_TOKENS = "byte_bpe_50k.json"  # the same vocabulary, with its added tokens
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_TOKEN = 1
 SEQUENCE = 2048
@@ -48,7 +50,8 @@ class WordIds(dict):
 
     The vocabulary's split pattern starts a new piece at any single space, so
     a text's ids are those of its words in a row. Frequent words are looked up
-    instead of being encoded again.
+    instead of being encoded again. The vocabulary's added tokens, such as
+    ``<|endoftext|>``, have one id each wherever they stand in a text.
     """
 
     def __init__(self, folder: str):
@@ -57,6 +60,10 @@ class WordIds(dict):
         with open(os.path.join(folder, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encode = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        with open(os.path.join(folder, ADDED_TOKENS), encoding="utf-8") as file:
+            self._added = {t["content"]: array("I", [t["id"]]).tobytes() for t in json.load(file)["added_tokens"]}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._markers = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def __missing__(self, word: str) -> bytes:
         ids = array("I", self._encode(" " + word)).tobytes()
@@ -65,6 +72,10 @@ class WordIds(dict):
         return ids
 
     def of(self, text: str) -> bytes:
+        parts = self._markers.split(text)  # every second one is an added token
+        return b"".join(self._added[part] if i % 2 else self._plain(part) for i, part in enumerate(parts))
+
+    def _plain(self, text: str) -> bytes:
         if _OTHER_SPACES.search(text):
             return array("I", self._encode(text)).tobytes()
         first, *words = text.split(" ")

@@ -17,7 +17,6 @@ from termweave.llm import packing, suffix_tree, toxicity
 
 def test_packing_is_a_round_trip(docs):
     vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    vocabulary.encode_special_tokens = True
     want = Counter((d, *vocabulary.encode(t or "", add_special_tokens=False).ids, 1) for d, t in docs.select("doc_id", "text").collect())
     pieces, sequences, whole = packing.pack(docs, capacity=256).collect(), defaultdict(list), defaultdict(list)
     for r in pieces:
@@ -34,6 +33,13 @@ def test_packing_is_a_round_trip(docs):
     assert sum(r["length"] for r in pieces) > 0.97 * 256 * len(sequences)
 
 
+def test_added_tokens_have_one_id():
+    folder = os.environ["TOKENIZER_DIR"]
+    vocabulary, words = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), packing.encoder(folder)
+    for text in ("one <|endoftext|> two words", "<|endoftext|><|endoftext|>", "a<|endoftext|>\n\n b", "<|endoftext|", ""):
+        assert np.frombuffer(words.of(text), "<u4").tolist() == vocabulary.encode(text, add_special_tokens=False).ids
+
+
 def test_window_filling_finds_the_least_slack():
     assert packing.fill_window({5: 3, 4: 1, 9: 2}, 19) == {9: 1, 5: 2}
     assert packing.fill_window({7: 2}, 20) == {7: 2}
