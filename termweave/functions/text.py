@@ -41,18 +41,25 @@ _P = r"[-_/.,]"
 # Alternatives, tried in this order at each position: e-mail address,
 # acronym, number or code with a digit in the second part, number or code
 # with a digit in the first part, host name, company name, word with an
-# apostrophe, plain word.
+# apostrophe, plain word. Repeated groups never give back what they matched
+# ("*+", "++"): nothing after them could use it, and the regex engine then
+# loops over a long joined run, where it would otherwise recurse once per part
+# and overflow the stack.
 TOKEN_ALTERNATIVES = (
-    rf"{_A}(?:[-._]{_A})*@{_A}(?:[-.]{_A})+",
-    rf"{_L}\.(?:{_L}\.)+",
-    rf"{_A}{_P}{_H}(?:{_P}{_A}{_P}{_H})*(?:{_P}{_A})?",
-    rf"{_H}{_P}{_A}(?:{_P}{_H}{_P}{_A})*(?:{_P}{_H})?",
-    rf"{_A}(?:\.{_A})+",
+    rf"{_A}(?:[-._]{_A})*+@{_A}(?:[-.]{_A})++",
+    rf"{_L}\.(?:{_L}\.)++",
+    rf"{_A}{_P}{_H}(?:{_P}{_A}{_P}{_H})*+(?:{_P}{_A})?",
+    rf"{_H}{_P}{_A}(?:{_P}{_H}{_P}{_A})*+(?:{_P}{_H})?",
+    rf"{_A}(?:\.{_A})++",
     rf"{_L}+[&@]{_L}+",
-    rf"{_L}+(?:'{_L}+)+",
+    rf"{_L}+(?:'{_L}+)++",
     _A,
 )
 TOKEN_PATTERN = "|".join(TOKEN_ALTERNATIVES)
+# The same grammar for texts without an "@", which hold no e-mail address. At
+# every part of a long run such as "a-b-c-..." the first alternative would
+# search the rest of the run for one.
+_WITHOUT_ADDRESSES = "|".join(TOKEN_ALTERNATIVES[1:])
 
 # Plain word tokens: maximal runs of letters and digits.
 WORD_PATTERN = r"[\p{L}\p{N}]+"
@@ -87,6 +94,8 @@ def trim_controls(c: Column) -> Column:
 def tokens_of(text: Column, pattern: str = TOKEN_PATTERN, max_length: int = MAX_TOKEN_LENGTH) -> Column:
     """Array of the successive leftmost matches of ``pattern``, long ones skipped."""
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
+    if pattern == TOKEN_PATTERN:
+        found = F.when(text.contains("@"), found).otherwise(F.regexp_extract_all(text, F.lit(_WITHOUT_ADDRESSES), 0))
     if max_length is None:
         return found
     return F.filter(found, lambda t: F.length(t) <= max_length)

@@ -40,6 +40,15 @@ def test_token_grammar_keeps_compound_tokens(spark):
     assert got == ["AT&T", "U.S.A.", "don't", "a@b.com", "x-15", "wi", "fi", "café"]
 
 
+@pytest.mark.parametrize("joint", list(",./'-_&@"))
+def test_very_long_joined_runs(spark, joint):
+    runs = spark.createDataFrame([(joint.join([part] * 100_000) + " end",) for part in ("12", "ab", "a1")], "text string")
+    found = [r["tokens"] for r in runs.select(tokens_of(F.col("text")).alias("tokens")).collect()]
+    assert [tokens[-1] for tokens in found] == ["end"] * 3
+    # Every run is either one token, too long to keep, or falls into its parts.
+    assert {len(tokens) for tokens in found} <= {1, 50_001, 100_001}
+
+
 def test_long_tokens_are_skipped_not_cut(spark):
     assert tokens(spark, "a" * 256 + " ok " + "b" * 255) == ["ok", "b" * 255]
 
