@@ -25,6 +25,7 @@ from termweave.functions.text import (
     trim_controls,
 )
 from termweave.operators.joins import broadcast_if_small
+from termweave.sources.dictionary import require_words
 
 
 def tokenize(docs: DataFrame, text_col: str = "text", pattern: str = TOKEN_PATTERN) -> DataFrame:
@@ -138,6 +139,28 @@ def extract_terms(
     return keep_dictionary_terms(terms, dictionary)
 
 
+def terms_and_documents(
+    docs: DataFrame,
+    irregular_forms: DataFrame | None,
+    dictionary: DataFrame | None,
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows of ``extract_terms`` and, for every document, one row whose
+    ``term`` is null and whose ``pos`` is 0. Both come from a single pass, so a
+    stream can count documents without terms too. ``pos`` tells the terms of a
+    document apart; it is not their place among the tokens."""
+    keep = [c for c in docs.columns if c != text_col]
+    tokens = F.filter(tokens_of(F.col(text_col)), lambda t: ~t.isin(STOP_WORDS))
+    marked = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(tokens, F.array().cast("array<string>")))
+    terms = clean_terms(lemmatize(docs.select(*keep, F.posexplode(marked).alias("pos", "token")), irregular_forms))
+    others = [c for c in terms.columns if c != "term"]
+    terms = terms.select(*others, F.explode(F.filter(F.array("term"), lambda t: t.isNull() | keep_term(t))).alias("term"))
+    if dictionary is None:
+        return terms
+    words = require_words(dictionary).select("word").unionByName(docs.sparkSession.createDataFrame([(None,)], "word string"))
+    return terms.join(broadcast_if_small(words), F.col("term").eqNullSafe(F.col("word")), "left_semi")
+
+
 def lemmatize_values(values: DataFrame, irregular_forms: DataFrame | None, col: str = "value") -> DataFrame:
     """Lemma of a typed search word, the way documents are lemmatized.
 

@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder; empty when it is missing."""
     fs, p = _fs(spark, path)

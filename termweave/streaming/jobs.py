@@ -9,6 +9,7 @@ same folders resumes instead of starting over.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,14 @@ from pyspark.sql import functions as F
 
 from termweave.operators import links
 from termweave.operators.documents import accepted_documents, latest_reasons, rejects_of
-from termweave.operators.ranking import rank_within
 from termweave.operators.scoring import answer_requests
 from termweave.plans import common
 from termweave.session import new_workspace
-from termweave.sources import index_store, versioned
+from termweave.sources import frontier_log, index_store, versioned
 from termweave.sources.tables import read_table, stream_table
-from termweave.streaming import refresh, segments
+from termweave.streaming import counts, pending, refresh, segments
 from termweave.streaming.fetcher import fetch_pages, offline_fetcher
+from termweave.streaming.first_fetch import first_fetches, keyed_state
 from termweave.streaming.indexer import index_batch, run_index_stream
 
 
@@ -65,85 +66,56 @@ def stream_links(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{workspace}/log")
 
 
-def ingest_links(posts_stream: DataFrame, frontier_root: str, log_root: str, checkpoint: str, phrases=links.DEFAULT_PHRASES):
-    """Merge each batch of matching links into the frontier.
+def ingest_links(posts_stream: DataFrame, frontier_root: str, checkpoint: str, phrases=links.DEFAULT_PHRASES):
+    """Append the links of matching posts to the change log of a frontier.
 
-    Every batch appends its links to the link log (one segment per batch) and
-    publishes a new frontier version. Merging takes maxima, so a replayed
-    batch gives the same frontier.
+    A batch writes its own links only. Repeats are dropped per post, URL and
+    time, not per post and URL: a post delivered again with a later time moves
+    the date of its links.
     """
-    spark = posts_stream.sparkSession
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        found = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            segments.write_segment(spark, log_root, batch_id, found)
-            current = versioned.read_version(spark, frontier_root)
-            merged = links.upsert_frontier(current, found)
-            versioned.write_version(spark, frontier_root, merged)
-        finally:
-            found.unpersist()
-
+    found = links.extract_links(links.track_keywords(posts_stream, phrases)).dropDuplicates(["post_id", "url", "seen_at"])
     return (
-        link_stream(posts_stream, phrases)
-        .writeStream.foreachBatch(on_batch)
+        found.writeStream.format("parquet")
+        .option("path", frontier_log.links_path(frontier_root))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def _ingest(spark: SparkSession, folder: str, workspace: str) -> str:
-    frontier_root = f"{workspace}/frontier"
-    versioned.write_version(spark, frontier_root, read_table(spark, folder, "frontier"))
-    _run(ingest_links(stream_table(spark, folder, "posts"), frontier_root, f"{workspace}/links", f"{workspace}/_links_checkpoint"))
-    return frontier_root
-
-
 def ingest_post_links(spark: SparkSession, folder: str) -> DataFrame:
     """The saved frontier after merging the links of every matching post."""
     workspace = new_workspace(spark, "ingest")
-    return versioned.read_version(spark, _ingest(spark, folder, workspace))
+    root = f"{workspace}/frontier"
+    frontier_log.start_frontier(spark, root, read_table(spark, folder, "frontier"))
+    _run(ingest_links(stream_table(spark, folder, "posts"), root, f"{workspace}/_checkpoint"))
+    versioned.write_version(spark, f"{workspace}/merged", frontier_log.read_frontier(spark, root))
+    return versioned.read_version(spark, f"{workspace}/merged")
 
 
 # -------------------------------------------------------------- pending URLs
 
-EMITTED = "url string, seen_at timestamp, emitted bigint"
 
-
-def emit_pending(spark: SparkSession, log_root: str, batch_id: int, batch: DataFrame, rate: int) -> None:
-    """Hand out one micro-batch's new pending URLs, oldest first, at most
-    ``rate`` per emitted batch, and log them as the segment of ``batch_id``.
-
-    URLs emitted by an earlier micro-batch are never emitted again; emitted
-    batch numbers continue from the highest one logged before.
-    """
-    earlier = segments.read_segments(spark, log_root, EMITTED, below=batch_id)
-    pending = batch.filter(~F.col("processed")).select("url", "seen_at").dropDuplicates(["url"])
-    fresh = pending.join(earlier.select("url"), "url", "left_anti")
-    base = earlier.select(F.coalesce(F.max("emitted") + 1, F.lit(0)).cast("bigint")).scalar()
-    ranked = rank_within(fresh, [], [F.col("seen_at").asc(), F.col("url").asc()], rank_col="_seq")
-    out = ranked.select("url", "seen_at", (base + F.floor((F.col("_seq") - 1) / rate)).cast("bigint").alias("emitted"))
-    segments.write_segment(spark, log_root, batch_id, out)
+def start_pending(frontier_stream: DataFrame, log_root: str, checkpoint: str, rate: int = 1):
+    """Hand out the pending URLs of a frontier stream, at most ``rate`` at a
+    time, into a log of ``url, seen_at, emitted``."""
+    spark = frontier_stream.sparkSession
+    with keyed_state(spark):
+        return (
+            pending.pending_urls(frontier_stream)
+            .writeStream.foreachBatch(lambda batch, batch_id: pending.hand_out(spark, log_root, batch_id, batch, rate))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def stream_pending_urls(spark: SparkSession, folder: str, rate: int = 1) -> DataFrame:
     """Every pending frontier URL, each once, with the batch that emitted it."""
     workspace = new_workspace(spark, "pending")
     log_root = f"{workspace}/emitted"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        emit_pending(spark, log_root, batch_id, batch, rate)
-
-    query = (
-        stream_table(spark, folder, "frontier", max_files_per_trigger=1)
-        .writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{workspace}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    emitted = segments.read_segments(spark, log_root, EMITTED)
+    _run(start_pending(stream_table(spark, folder, "frontier", max_files_per_trigger=1), log_root, f"{workspace}/_checkpoint", rate))
+    emitted = segments.read_segments(spark, log_root, "url string, seen_at timestamp, emitted bigint")
     return emitted.select("url", "seen_at", F.col("emitted").alias("batch_id"))
 
 
@@ -179,12 +151,38 @@ def stream_counts(spark: SparkSession, folder: str) -> DataFrame:
     return stored.index.rows()
 
 
+def stream_counts_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The same counts, kept as running state of the stream instead of being
+    added up over stored segments."""
+    root = f"{new_workspace(spark, 'running-counts')}/counts"
+    fetches = stream_table(spark, folder, "responses", max_files_per_trigger=1)
+    _run(counts.run_count_stream(fetches, root, common.irregular_forms(spark, folder), common.dictionary(spark, folder)))
+    return counts.published_counts(spark, root).rows()
+
+
+def start_posting_log(responses: DataFrame, log_path: str, checkpoint: str, irregular_forms: DataFrame | None, dictionary: DataFrame | None):
+    """Append each (document, term) pair to a log when it first appears. The
+    pairs seen so far are state of the query."""
+    spark = responses.sparkSession
+    with keyed_state(spark):
+        pairs = first_fetches(responses, irregular_forms, dictionary).filter("term IS NOT NULL").select("doc_id", "term")
+        return (
+            pairs.dropDuplicates(["doc_id", "term"])
+            .writeStream.format("parquet")
+            .option("path", log_path)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+
+
 def stream_distinct_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each (document, term) pair once, in the segment of the batch where it
-    first appeared."""
-    root = f"{new_workspace(spark, 'stream-postings')}/index"
-    stored = build_stream_index(spark, stream_table(spark, folder, "responses", max_files_per_trigger=1), folder, root)
-    return stored.index.term_freq.select("doc_id", "term")
+    """Each (document, term) pair once, written by the batch where it first
+    appeared."""
+    workspace = new_workspace(spark, "stream-postings")
+    fetches = stream_table(spark, folder, "responses", max_files_per_trigger=1)
+    _run(start_posting_log(fetches, f"{workspace}/log", f"{workspace}/_checkpoint", common.irregular_forms(spark, folder), common.dictionary(spark, folder)))
+    return spark.read.schema("doc_id string, term string").parquet(f"{workspace}/log")
 
 
 def compact(spark: SparkSession, root: str) -> DataFrame:
@@ -232,75 +230,113 @@ def answer_score_requests(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------- pending documents
 
 
-def index_pending(
-    spark: SparkSession,
-    folder: str,
-    frontier_root: str,
-    workspace: str,
-) -> index_store.StoredIndex:
-    """Index the pending URLs of the published frontier as a stream.
+@dataclass
+class FetchedPages:
+    """What the stored fetches give for any URL: its document, or why not."""
+
+    documents: DataFrame
+    reasons: DataFrame
+
+
+def fetched_pages(spark: SparkSession, folder: str, workspace: str) -> FetchedPages:
+    """Judge the stored fetches once; every batch of URLs joins the written tables."""
+    common.judged(spark, folder).write.parquet(f"{workspace}/fetches")
+    judged = spark.read.parquet(f"{workspace}/fetches")
+    accepted_documents(judged).write.parquet(f"{workspace}/documents")
+    latest_reasons(judged).write.parquet(f"{workspace}/latest_reasons")
+    return FetchedPages(spark.read.parquet(f"{workspace}/documents"), spark.read.parquet(f"{workspace}/latest_reasons"))
+
+
+def frontier_changes(spark: SparkSession, frontier_root: str) -> DataFrame:
+    """The saved frontier and the links appended to it, as one stream."""
+    saved = spark.readStream.schema(frontier_log.CHANGE).parquet(f"{frontier_root}/saved")
+    posted = spark.readStream.schema("url string, seen_at timestamp").parquet(frontier_log.links_path(frontier_root))
+    return saved.unionByName(posted.withColumn("processed", F.lit(False)))
+
 
-    Each batch of pending URLs is joined to the accepted documents of the
-    stored fetches; matches are indexed, the others get the reject reason of
-    their latest fetch, and every URL of the batch is marked processed in a
-    new frontier version. Processed URLs are never indexed again.
+def index_pending(spark: SparkSession, folder: str, frontier_root: str, workspace: str, follow: bool = False):
+    """Start the query that indexes the pending URLs of a frontier.
+
+    Each batch of URLs is joined to the documents of the stored fetches;
+    matches are indexed into ``<workspace>/index``, the others get the reject
+    reason of their latest fetch, and all are noted as processed. A URL is
+    taken once. With ``follow`` the query keeps waiting for new links.
     """
     root = f"{workspace}/index"
-    judged = common.judged(spark, folder)
-    judged.write.mode("overwrite").parquet(f"{workspace}/fetches")
-    judged = spark.read.parquet(f"{workspace}/fetches")
-    # Accepted documents and each URL's latest verdict are computed once;
-    # every batch of pending URLs joins the written tables.
-    accepted_documents(judged).write.mode("overwrite").parquet(f"{workspace}/documents")
-    latest_reasons(judged).write.mode("overwrite").parquet(f"{workspace}/latest_reasons")
-    docs = spark.read.parquet(f"{workspace}/documents")
-    reasons = spark.read.parquet(f"{workspace}/latest_reasons")
+    pages = fetched_pages(spark, folder, workspace)
     irregular, dictionary = common.irregular_forms(spark, folder), common.dictionary(spark, folder)
-    pending_root = f"{workspace}/pending"
-    frontier_now = versioned.read_version(spark, frontier_root)
-    frontier_now.filter(~F.col("processed")).write.mode("overwrite").parquet(pending_root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        urls = batch.select("url", "seen_at", "processed").persist(StorageLevel.MEMORY_AND_DISK)
+        urls = batch.select("url", F.lit(False).alias("processed")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            matched = docs.join(urls.select(F.col("url").alias("doc_id")), "doc_id", "left_semi")
-            refused = rejects_of(urls, reasons, docs).select(
+            matched = pages.documents.join(urls.select(F.col("url").alias("doc_id")), "doc_id", "left_semi")
+            refused = rejects_of(urls, pages.reasons, pages.documents).select(
                 F.col("url").alias("doc_id"), F.lit(None).cast("bigint").alias("fetch_id"), F.col("reason").alias("status")
             )
             index_batch(spark, root, batch_id, matched, refused, irregular, dictionary)
-            current = versioned.read_version(spark, frontier_root)
-            versioned.write_version(spark, frontier_root, links.mark_processed(current, urls))
+            segments.write_segment(spark, frontier_log.processed_path(frontier_root), batch_id, urls.select("url"))
         finally:
             urls.unpersist()
 
-    query = (
-        spark.readStream.schema("url string, seen_at timestamp, processed boolean")
-        .parquet(pending_root)
-        .writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{workspace}/_index_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    return index_store.read_index(spark, root)
+    with keyed_state(spark):
+        writer = pending.pending_urls(frontier_changes(spark, frontier_root)).writeStream.foreachBatch(on_batch)
+        writer = writer.option("checkpointLocation", f"{workspace}/_index_checkpoint")
+        return (writer if follow else writer.trigger(availableNow=True)).start()
+
+
+def processed_urls(spark: SparkSession, frontier_root: str) -> DataFrame:
+    return segments.read_segments(spark, frontier_log.processed_path(frontier_root), "url string").select("url")
 
 
 def index_pending_documents(spark: SparkSession, folder: str) -> DataFrame:
     """TF rows of the pending frontier URLs indexed from their stored fetches."""
     workspace = new_workspace(spark, "pending-docs")
     frontier_root = f"{workspace}/frontier"
-    versioned.write_version(spark, frontier_root, read_table(spark, folder, "frontier"))
-    stored = index_pending(spark, folder, frontier_root, workspace)
-    return stored.index.term_freq.select("doc_id", "term", "tf")
+    frontier_log.start_frontier(spark, frontier_root, read_table(spark, folder, "frontier"))
+    _run(index_pending(spark, folder, frontier_root, workspace))
+    return index_store.read_index(spark, f"{workspace}/index").index.term_freq.select("doc_id", "term", "tf")
 
 
 def index_linked_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Feed to index in one run: links merged into the frontier, then the
     pending pages fetched from storage, analysed and counted."""
     workspace = new_workspace(spark, "linked")
-    frontier_root = _ingest(spark, folder, workspace)
-    stored = index_pending(spark, folder, frontier_root, workspace)
-    return stored.index.term_freq.select("doc_id", "term", "tf")
+    frontier_root = f"{workspace}/frontier"
+    frontier_log.start_frontier(spark, frontier_root, read_table(spark, folder, "frontier"))
+    _run(ingest_links(stream_table(spark, folder, "posts"), frontier_root, f"{workspace}/_links_checkpoint"))
+    _run(index_pending(spark, folder, frontier_root, workspace))
+    return index_store.read_index(spark, f"{workspace}/index").index.term_freq.select("doc_id", "term", "tf")
+
+
+def run_side_by_side(spark: SparkSession, folder: str, posts: DataFrame, workspace: str) -> str:
+    """Save links and index pages at the same time over one frontier, until
+    all posts are read and no URL is pending. Both queries go on from their
+    checkpoints under ``workspace``. Returns the frontier folder."""
+    frontier_root = f"{workspace}/frontier"
+    index = index_pending(spark, folder, frontier_root, workspace, follow=True)
+    try:
+        _run(ingest_links(posts, frontier_root, f"{workspace}/_links_checkpoint"))
+        index.processAllAvailable()
+    finally:
+        index.stop()
+    return frontier_root
+
+
+def run_jobs_side_by_side(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every URL when the link job and the index job ran at the
+    same time: ``outcome`` is ``indexed`` or the reject reason, null for URLs
+    that were processed before."""
+    workspace = new_workspace(spark, "side-by-side")
+    frontier_log.start_frontier(spark, f"{workspace}/frontier", read_table(spark, folder, "frontier"))
+    frontier_root = run_side_by_side(spark, folder, stream_table(spark, folder, "posts", max_files_per_trigger=1), workspace)
+    merged = frontier_log.read_frontier(spark, frontier_root, processed_urls(spark, frontier_root))
+    versioned.write_version(spark, f"{workspace}/merged", merged)
+    stored = index_store.read_index(spark, f"{workspace}/index")
+    outcomes = stored.status.select(F.col("doc_id").alias("url"), F.col("status").alias("outcome"))
+    n_terms = stored.index.term_freq.groupBy(F.col("doc_id").alias("url")).agg(F.sum("tf").alias("n_terms"))
+    found = versioned.read_version(spark, f"{workspace}/merged").join(outcomes, "url", "left").join(n_terms, "url", "left")
+    indexed = F.when(F.col("outcome") == "indexed", F.coalesce("n_terms", F.lit(0)))
+    return found.select("url", "seen_at", "outcome", indexed.cast("bigint").alias("n_terms"))
 
 
 # ------------------------------------------------------------ live fetch

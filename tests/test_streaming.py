@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from termweave.operators.analysis import extract_terms
 from termweave.operators.counts import build_index
 from termweave.operators.documents import accept_documents
-from termweave.sources import index_store
-from termweave.sources.tables import RESPONSES
+from termweave.sources import frontier_log, index_store
+from termweave.sources.tables import FRONTIER, RESPONSES
 from termweave.streaming import jobs
-from termweave.streaming.indexer import index_fetch_batch, run_index_stream
+from termweave.streaming.counts import published_counts, run_count_stream
+from termweave.streaming.indexer import run_index_stream
 
 UTC = dt.timezone.utc
 DICTIONARY = [("word",), ("bicycle",), ("river",), ("http",)]
@@ -42,12 +43,47 @@ def dictionary(spark):
     return spark.createDataFrame(DICTIONARY, "word string")
 
 
-def batch_rows(spark, dictionary):
-    everything = spark.createDataFrame([f for b in BATCHES for f in b], RESPONSES)
+def batch_rows(spark, dictionary, batches=BATCHES):
+    everything = spark.createDataFrame([f for b in batches for f in b], RESPONSES)
     docs = accept_documents(everything)
     return rows(build_index(docs, extract_terms(docs, None, dictionary)))
 
 
+def fetch_stream(spark, landing):
+    return spark.readStream.schema(RESPONSES).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+
+
+def forget_last_commit(checkpoint):
+    """What a crash leaves between a batch's output and its commit; the next
+    start of the query runs that batch again."""
+    commits = checkpoint / "commits"
+    last = max(int(f.name) for f in commits.iterdir() if f.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def test_running_counts_equal_the_batch_index_after_every_batch(spark, tmp_path, dictionary):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "counts")
+    for i, batch in enumerate(BATCHES):
+        land(spark, landing, batch, f"p{i}")
+        for _ in range(2):  # the second run replays the batch
+            run_count_stream(fetch_stream(spark, landing), root, None, dictionary).awaitTermination()
+            assert rows(published_counts(spark, root)) == batch_rows(spark, dictionary, BATCHES[: i + 1])
+            forget_last_commit(tmp_path / "counts" / "_checkpoint")
+
+
+def test_posting_log_holds_each_pair_once_from_its_first_batch(spark, tmp_path, dictionary):
+    landing, log, checkpoint = str(tmp_path / "landing"), str(tmp_path / "log"), str(tmp_path / "checkpoint")
+    seen = []
+    for i, batch in enumerate([*BATCHES, BATCHES[0]]):
+        land(spark, landing, batch, f"p{i}")
+        jobs.start_posting_log(fetch_stream(spark, landing), log, checkpoint, None, dictionary).awaitTermination()
+        pairs = sorted(tuple(r) for r in spark.read.parquet(log).collect())
+        assert pairs == [r[:2] for r in batch_rows(spark, dictionary, BATCHES[: i + 1])]
+        seen.append(len(pairs))
+    assert seen[0] > 0 and seen[-1] == seen[-2]
+
+
 def test_stream_index_equals_batch_across_restart_and_replay(spark, tmp_path, dictionary):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "index")
     expected = batch_rows(spark, dictionary)
@@ -67,9 +103,10 @@ def test_stream_index_equals_batch_across_restart_and_replay(spark, tmp_path, di
     assert len(index_store.committed_parts(spark, root)) == 3
     assert rows(index_store.read_index(spark, root).index) == expected
 
-    # replaying batch 1 by hand rewrites its own segment to the same content
-    replay = spark.createDataFrame(BATCHES[1], RESPONSES)
-    index_fetch_batch(spark, root, 1, replay, None, dictionary)
+    # a batch that is run again rewrites its own segment to the same content
+    forget_last_commit(tmp_path / "index" / "_checkpoint")
+    run()
+    assert len(index_store.committed_parts(spark, root)) == 3
     assert rows(index_store.read_index(spark, root).index) == expected
 
     status = {(r["doc_id"], r["fetch_id"]): r["status"] for r in index_store.read_index(spark, root).status.collect()}
@@ -106,16 +143,47 @@ def test_link_log_is_exactly_once_over_batches_and_restart(spark, tmp_path):
     assert got == [(1, "a"), (1, "b"), (3, "d")]
 
 
+def test_a_later_delivery_moves_the_date_of_a_link(spark, tmp_path):
+    posts_dir, root, checkpoint = str(tmp_path / "posts"), str(tmp_path / "frontier"), str(tmp_path / "checkpoint")
+    schema = "post_id long, kind string, ts timestamp, text string, urls array<string>"
+    early, late = (dt.datetime(2024, 1, 1, 10, m, tzinfo=UTC) for m in (0, 9))
+    frontier_log.start_frontier(spark, root, spark.createDataFrame([("old", early, True)], FRONTIER))
+    # The same post delivered twice, and two posts without an id.
+    batches = [[(1, "status", early, "reddit", ["a"]), (None, "status", late, "reddit", ["b"])],
+               [(1, "status", late, "reddit", ["a", "old"]), (None, "status", early, "reddit", ["b"])]]
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, schema).write.parquet(f"{posts_dir}/p{i}")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{posts_dir}/*")
+        jobs.ingest_links(stream, root, checkpoint).awaitTermination()
+    got = {r["url"]: (r["seen_at"], r["processed"]) for r in frontier_log.read_frontier(spark, root).collect()}
+    local = late.astimezone().replace(tzinfo=None)
+    assert got == {"a": (local, False), "b": (local, False), "old": (local, True)}
+
+
 def test_pending_urls_respect_the_rate_and_never_repeat(spark, tmp_path):
-    log = str(tmp_path / "emitted")
+    landing, log, checkpoint = str(tmp_path / "landing"), str(tmp_path / "emitted"), tmp_path / "checkpoint"
     t = dt.datetime(2024, 1, 1, tzinfo=UTC)
-    schema = "url string, seen_at timestamp, processed boolean"
-    first = spark.createDataFrame([(u, t + dt.timedelta(minutes=m), False) for u, m in [("c", 2), ("a", 1), ("b", 1)]] + [("z", t, True)], schema)
-    jobs.emit_pending(spark, log, 0, first, rate=2)
-    second = spark.createDataFrame([("a", t, False), ("d", t, False)], schema)
-    jobs.emit_pending(spark, log, 1, second, rate=2)
-    jobs.emit_pending(spark, log, 1, second, rate=2)  # a replay changes nothing
+
+    def run(name=None, changes=()):
+        if name:
+            spark.createDataFrame(changes, FRONTIER).coalesce(1).write.parquet(f"{landing}/{name}")
+        stream = spark.readStream.schema(FRONTIER).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+        jobs.start_pending(stream, log, str(checkpoint), rate=2).awaitTermination()
+
+    run("p0", [(u, t + dt.timedelta(minutes=m), False) for u, m in [("c", 2), ("a", 1), ("b", 1)]] + [("z", t, True)])
+    run("p1", [("a", t, False), ("d", t, False), ("z", t, False)])
+    forget_last_commit(checkpoint)
+    run()  # the last batch again
     emitted = spark.read.parquet(log).select("url", "emitted").collect()
     assert sorted((r["url"], r["emitted"]) for r in emitted) == [("a", 0), ("b", 0), ("c", 1), ("d", 2)]
-    per_batch = spark.read.parquet(log).groupBy("emitted").count().agg(F.max("count")).first()[0]
-    assert per_batch <= 2
+
+
+def test_link_and_index_jobs_share_a_frontier(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    found = {r["url"]: r for r in jobs.run_jobs_side_by_side(spark, folder).collect()}
+    one_after_the_other = {r["url"]: r["seen_at"] for r in jobs.ingest_post_links(spark, folder).collect()}
+    assert {u: r["seen_at"] for u, r in found.items()} == one_after_the_other
+    terms = jobs.index_linked_pages(spark, folder).groupBy("doc_id").agg(F.sum("tf").alias("n")).collect()
+    assert {u: r["n_terms"] for u, r in found.items() if r["n_terms"]} == {r["doc_id"]: r["n"] for r in terms}
+    before = {r["url"] for r in spark.read.parquet(f"{folder}/frontier.parquet").filter("processed").collect()}
+    assert {u for u, r in found.items() if r["outcome"] is None} == before
