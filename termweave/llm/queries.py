@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm import exact_dedup, mixing, packing, passages, quality, shards, simhash, suffix_tree, toxicity, url_filter
+from termweave.llm import exact_dedup, fill_middle, mixing, packing, passages, quality, shards, simhash, suffix_tree, toxicity, url_filter
 
 SHARDS = 40
 SHINGLE_WORDS = 3
@@ -106,3 +106,9 @@ def suffix_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     scored = suffix_tree.score_texts(_documents(spark, folder), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def middle_filled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document was turned around for learning to fill in its middle,
+    with checksums of the output and of the text restored from it."""
+    return fill_middle.checked_digests(_documents(spark, folder).select("doc_id", "text"))
