@@ -6,10 +6,23 @@ operator's result over the whole table, with production parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm import exact_dedup, fill_middle, mixing, packing, passages, quality, shards, simhash, suffix_tree, toxicity, url_filter
+from termweave.llm import (
+    exact_dedup,
+    fill_middle,
+    mixing,
+    packing,
+    passages,
+    private_data,
+    quality,
+    shards,
+    simhash,
+    suffix_tree,
+    toxicity,
+    url_filter,
+)
 
 SHARDS = 40
 SHINGLE_WORDS = 3
@@ -112,3 +125,16 @@ def middle_filled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How each document was turned around for learning to fill in its middle,
     with checksums of the output and of the text restored from it."""
     return fill_middle.checked_digests(_documents(spark, folder).select("doc_id", "text"))
+
+
+def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data: counts and a checksum of the
+    spans in strict formats, and all spans, those of the model included."""
+    found = private_data.find_private_data(_documents(spark, folder), with_text=False)
+    strict = F.filter("spans", lambda s: s["strict"])
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["strict"] & (s["kind"] == k))).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS]
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *counts, F.sha2(written(strict), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
