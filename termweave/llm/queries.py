@@ -132,9 +132,11 @@ def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     spans in strict formats, and all spans, those of the model included."""
     found = private_data.find_private_data(_documents(spark, folder), with_text=False)
     strict = F.filter("spans", lambda s: s["strict"])
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["strict"] & (s["kind"] == k))).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return found.select("doc_id", *counts, F.sha2(written(strict), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, private_data.KINDS), F.sha2(written(strict), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
