@@ -6,8 +6,9 @@ across documents: a line found in a large share of a host's documents is
 boilerplate. It is removed from the texts, and a document that consists mostly
 of such lines is rejected.
 
-Copies of a document must not turn its own lines into boilerplate, so a line
-counts distinct documents: each is known by a hash of all its lines. Pages that
+Copies of a document must not turn its own lines into boilerplate, nor hide that
+of others, so lines and hosts both count distinct documents: each is known by a
+hash of all its lines. Pages that
 share a template and differ in a single line therefore count one by one.
 
 Lines are compared by a hash of their trimmed, lower-cased text. Null texts have no
@@ -25,6 +26,7 @@ from termweave.operators.joins import broadcast_if_small
 from termweave.session import new_workspace
 
 SPACE = r"[\x20\x09-\x0D]+"
+BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = r"[#*$%&|<>]"
 
 MIN_WORDS = 50
@@ -39,7 +41,7 @@ def _words(text: Column) -> Column:
 
 
 def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.lower(F.trim(line)))
+    return F.xxhash64(F.lower(F.btrim(line, F.lit(BLANKS))))
 
 
 def _lines(text: Column) -> Column:
@@ -86,10 +88,16 @@ def boilerplate_lines(docs: DataFrame, text_col: str = "text", host_col: str = "
     text = F.coalesce(F.col(text_col), F.lit(""))
     hashes = F.array_sort(F.array_distinct(F.transform(_with_word(_lines(text)), _line_hash)))
     rows = docs.select(F.col(host_col).alias("host"), hashes.alias("hashes"))
-    lines = rows.select("host", F.xxhash64("hashes").alias("document"), F.explode("hashes").alias("line"))
-    per_line = lines.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
-    sizes = docs.groupBy(F.col(host_col).alias("of")).agg(F.count(F.lit(1)).alias("documents"))
-    common = per_line.filter(F.col("n") >= at_least).join(sizes, F.col("host").eqNullSafe(F.col("of")))
+    # A null line stands for the document itself, so that the same distinct
+    # documents are counted for a line and for its host.
+    marked = F.concat(F.array(F.lit(None).cast("bigint")), "hashes")
+    lines = rows.select("host", F.xxhash64("hashes").alias("document"), F.explode(marked).alias("line"))
+    counted = lines.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+    path = new_workspace(docs.sparkSession, "line-counts")
+    counted.filter(F.col("line").isNull() | (F.col("n") >= at_least)).write.parquet(path)
+    counted = docs.sparkSession.read.schema("host string, line bigint, n bigint").parquet(path)
+    sizes = counted.filter("line IS NULL").select(F.col("host").alias("of"), F.col("n").alias("documents"))
+    common = counted.filter("line IS NOT NULL").join(sizes, F.col("host").eqNullSafe(F.col("of")))
     return common.filter(F.col("n") > share * F.col("documents")).groupBy("host").agg(F.collect_list("line").alias("frequent"))
 
 

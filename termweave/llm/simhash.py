@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.llm.components import connected_components
+from termweave.operators.joins import broadcast_if_small
 from termweave.session import new_workspace
 
 BITS = 64
@@ -143,13 +144,24 @@ def mark_near_copies(docs: DataFrame, shingle: int, radius: int, text_col: str =
 
 def drop_near_copies(docs: DataFrame, shingle: int, radius: int, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The documents with the smallest id of each component, with their own
-    columns unchanged; of rows with the same id and component one stays."""
+    columns unchanged; of rows with the same id and component one stays.
+
+    Which rows go is decided on fingerprints and ids alone. The documents are
+    then read once more and filtered, and a text moves only if very many go.
+    """
     spark = docs.sparkSession
     path = new_workspace(spark, "fingerprinted")
-    docs.select(F.struct("*").alias("row"), fingerprint(F.col(text_col), shingle).alias("fingerprint")).write.parquet(path)
+    doc_id, text = F.col(f"row.{id_col}"), F.col(f"row.{text_col}")
+    rows = docs.select(F.struct("*").alias("row"), fingerprint(F.col(text_col), shingle).alias("fingerprint"))
+    numbered = rows.withColumns({"number": F.monotonically_increasing_id(), "rank": F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(text).alias("hash"))})
+    numbered.write.parquet(path)
     rows = spark.read.parquet(path)
-    joined = rows.join(_grouped(rows, radius), F.col("fingerprint") == F.col("linked"), "left")
-    doc_id = F.col(f"row.{id_col}")
-    order = F.struct(doc_id.isNull(), doc_id, F.xxhash64(f"row.{text_col}"))
-    best = joined.groupBy(F.coalesce("root", "fingerprint").alias("component")).agg(F.min_by("row", order).alias("row"))
-    return best.select("row.*")
+
+    narrow = rows.select("fingerprint", "number", "rank")
+    joined = narrow.join(_grouped(narrow, radius), F.col("fingerprint") == F.col("linked"), "left")
+    joined = joined.select(F.coalesce("root", "fingerprint").alias("component"), "number", F.struct("rank", "number").alias("rank"))
+    best = joined.groupBy(F.col("component").alias("of")).agg(F.min("rank").alias("best"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    dropped = joined.join(best, F.col("component") == F.col("of")).filter("number != best.number").select("number")
+    gone = new_workspace(spark, "near-copies")
+    dropped.write.parquet(gone)
+    return rows.join(broadcast_if_small(spark.read.schema("number bigint").parquet(gone)), "number", "left_anti").select("row.*")

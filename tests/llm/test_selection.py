@@ -49,6 +49,14 @@ def test_template_pages_count_one_by_one(spark):
     assert quality.keep_documents(table).count() == 0
 
 
+def test_copies_hide_no_boilerplate_and_line_ends_do_not_matter(spark):
+    # Made-up pages with a shared footer, in a host that one text fills with copies.
+    pages = [(i, f"story {i} of the day\nall rights reserved by us{end}", "a") for i, end in enumerate(["", "\r", "\t ", "\r"] * 10)]
+    pages += [(100 + i, "one text again and again", "a") for i in range(960)]
+    table = spark.createDataFrame(pages, "doc_id int, text string, source string")
+    assert [len(r["frequent"]) for r in quality.boilerplate_lines(table).collect()] == [1]
+
+
 def test_address_rules(spark):
     cases = {
         "http://WWW.Example.com/en/1?x=/de/": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
