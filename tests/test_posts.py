@@ -8,7 +8,9 @@ from datetime import timedelta
 
 import pytest
 
+from termweave.functions.text import words_of
 from termweave.operators import links
+from termweave.operators.phrases import match_phrases
 from termweave.plans import common, index, posts
 from termweave.sources import index_store
 from termweave.sources.tables import read_table
@@ -76,3 +78,56 @@ def test_searches_skip_storage_buckets(spark, folder):
     part = index_store.only_buckets(stored.index, buckets).term_freq
     assert {r["bucket"] for r in part.select("bucket").distinct().collect()} <= set(buckets)
     assert re.search(r"PartitionFilters: \[[^\]]*bucket", part._jdf.queryExecution().toString())
+
+
+def trimmed(url):
+    return re.sub(r"^[\x00-\x20]+|[\x00-\x20]+$", "", url or "")
+
+
+def test_pages_of_deleted_posts_are_withdrawn(spark, folder):
+    feed = read_table(spark, folder, "posts")
+    deleted = {r["post_id"] for r in feed.filter("kind = 'delete'").collect()} - {None}
+    sharing = defaultdict(list)
+    for r in links.track_keywords(feed).collect():
+        for url in {trimmed(u) for u in r["urls"] or []}:
+            sharing[url].append(r["post_id"] in deleted)
+    left = {r["doc_id"] for r in common.documents(spark, folder).collect()} - {u for u, gone in sharing.items() if all(gone)}
+    terms, holders = common.terms(spark, folder).groupBy("doc_id", "term").count().collect(), defaultdict(set)
+    want = {(r["doc_id"], r["term"]): r["count"] for r in terms if r["doc_id"] in left}
+    for doc_id, term in want:
+        holders[term].add(doc_id)
+    got = posts.withdraw_deleted_posts(spark, folder).collect()
+    assert {(r["doc_id"], r["term"]): (r["tf"], r["df"], r["d"]) for r in got} == {k: (n, len(holders[k[1]]), len(left)) for k, n in want.items()}
+
+
+def test_account_interests(spark, folder):
+    indexed = {r["doc_id"] for r in common.documents(spark, folder).collect()}
+    pages, terms = defaultdict(set), defaultdict(dict)
+    for r in links.track_keywords(read_table(spark, folder, "posts")).collect():
+        if r["author"] and r["author"]["user_id"] is not None:
+            pages[r["author"]["user_id"]] |= {trimmed(u) for u in r["urls"] or []} & indexed
+    for r in common.terms(spark, folder).groupBy("doc_id", "term").count().collect():
+        terms[r["doc_id"]][r["term"]] = r["count"]
+    pages, tf, df = {u: p for u, p in pages.items() if p}, defaultdict(lambda: defaultdict(int)), defaultdict(int)
+    for user, shared in pages.items():
+        for page in shared:
+            for term, n in terms[page].items():
+                tf[user][term] += n
+        for term in tf[user]:
+            df[term] += 1
+    want = set()
+    for user, counts in tf.items():
+        scored = [(t, n, n * math.log(len(pages) / df[t])) for t, n in counts.items() if df[t] < len(pages)]
+        for rank, (term, n, _) in enumerate(sorted(scored, key=lambda s: (-round(s[2], 6), s[0]))[:10], 1):
+            want.add((user, rank, term, n, df[term]))
+    assert {tuple(r)[:5] for r in posts.account_interests(spark, folder).collect()} == want
+
+
+def test_phrase_table(spark, folder):
+    feed = links.statuses(read_table(spark, folder, "posts"))
+    texts = [(r["post_id"], frozenset(r["words"] or [])) for r in feed.select("post_id", words_of(feed.text).alias("words")).collect()]
+    phrases = sorted({" ".join(sorted(words)[:3]) for _, words in texts[:400]}) + ["nowhere reddit", "", "reddit REDDIT"]
+    got = match_phrases(feed, spark.createDataFrame([(p,) for p in phrases], "phrase string")).collect()
+    alike = {" ".join(sorted(set(p.lower().split()))) for p in phrases} - {""}
+    want = {(p, post) for p in alike for post, words in texts if post is not None and words.issuperset(p.split())}
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
