@@ -106,7 +106,13 @@ def accepted_documents(judged: DataFrame) -> DataFrame:
     aggregation. A filter on ``reason`` before it would be pushed into the
     scan together with a second copy of the text extraction.
     """
-    return _pick_accepted(judged, F.min_by).drop("fetched_at")
+    return earliest_documents(judged).drop("fetched_at")
+
+
+def earliest_documents(judged: DataFrame) -> DataFrame:
+    """The rows of ``accepted_documents`` with the ``fetched_at`` of the fetch
+    that supplies the text, from when on the document exists."""
+    return _pick_accepted(judged, F.min_by)
 
 
 def latest_documents(judged: DataFrame) -> DataFrame:

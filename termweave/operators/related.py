@@ -1,4 +1,5 @@
-"""The documents most like each document, by the cosine of their term scores.
+"""The documents most like each document, by the cosine of their term scores,
+and the documents that match a set of words best.
 
 Joining documents on shared terms would emit every pair once per common term,
 and a common word alone pairs most of the corpus. Instead documents are dealt
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.scoring import positive
@@ -43,7 +44,8 @@ def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def similarities(left: pa.Table, right: pa.Table) -> np.ndarray:
-    """Cosine of every row of ``left`` with every row of ``right``."""
+    """Sum over shared terms of the product of both weights, for every row of
+    ``left`` with every row of ``right``: the cosine where lengths are 1."""
     sides = [_entries(left), _entries(right)]
     shared = np.intersect1d(sides[0][1], sides[1][1])
     found = np.zeros((len(left), len(right)))
@@ -103,3 +105,40 @@ def related_documents(matrix: DataFrame, k: int = 10, block_documents: int = BLO
     found = pairs.applyInArrow(compare, f"doc_id {id_type}, related_id {id_type}, similarity double, ties bigint")
     top = top_k_within(found, ["doc_id"], [F.col("ties").desc(), F.col("related_id").asc()], k)
     return top.select("doc_id", F.col("rank").cast("int").alias("rank"), "related_id", "similarity")
+
+
+def best_documents(queries: DataFrame, matrix: DataFrame, k: int = 10, block_queries: int = BLOCK_DOCUMENTS, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
+    """``query_id, rank, doc_id, score``: for each query the ``k`` documents
+    with the greatest positive sum of scores over the query's terms.
+
+    ``queries`` has ``query_id`` and ``terms``, an array of distinct terms.
+    Sums equal to 6 decimals tie, and the smaller document id comes first.
+    Blocks of queries meet blocks of documents as in ``related_documents``.
+    """
+    spark = matrix.sparkSession
+    path = new_workspace(spark, "matches")
+    asked = queries.select("query_id", F.transform("terms", lambda t: F.xxhash64(t)).alias("terms"))
+    asked.withColumn("weights", F.transform("terms", lambda _: F.lit(1.0))).write.parquet(f"{path}/queries")
+    scores = matrix.filter(positive(F.col("tfidf"))).groupBy("doc_id").agg(F.collect_list(F.struct(F.xxhash64("term").alias("term"), "tfidf")).alias("scores"))
+    scores.select("doc_id", F.col("scores.term").alias("terms"), F.col("scores.tfidf").alias("weights")).write.parquet(f"{path}/documents")
+    asked, documents = spark.read.parquet(f"{path}/queries"), spark.read.parquet(f"{path}/documents")
+    asked_blocks, document_blocks = max(1, -(-asked.count() // block_queries)), max(1, -(-documents.count() // block_documents))
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def own(key: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+    left = asked.withColumn("row", own("query_id", asked_blocks)).withColumn("column", every(document_blocks))
+    right = documents.withColumn("column", own("doc_id", document_blocks)).withColumn("row", every(asked_blocks))
+
+    def compare(some: pa.Table, others: pa.Table) -> pa.Table:
+        others = others.sort_by("doc_id")
+        return _best(some["query_id"], others["doc_id"], similarities(some, others), k).rename_columns(["query_id", "doc_id", "score", "ties"])
+
+    types = {name: df.schema[name].dataType.simpleString() for df, name in ((asked, "query_id"), (documents, "doc_id"))}
+    schema = f"query_id {types['query_id']}, doc_id {types['doc_id']}, score double, ties bigint"
+    found = left.groupBy("row", "column").cogroup(right.groupBy("row", "column")).applyInArrow(compare, schema)
+    top = top_k_within(found, ["query_id"], [F.col("ties").desc(), F.col("doc_id").asc()], k)
+    return top.select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")

@@ -8,6 +8,8 @@ of very common terms.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,13 @@ from termweave.operators.counts import Index
 from termweave.operators.ranking import rank_within, top_k_within
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
+def parse_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Split ``'<document> <term>'`` on the space character; exactly two
-    non-empty pieces make a valid request. Nothing is lower-cased."""
+    non-empty pieces make a valid request. Nothing is lower-cased. Columns
+    named in ``keep`` are passed on."""
     pieces = F.array_remove(F.split(F.col("args"), " "), "")
     n = F.coalesce(F.size(pieces), F.lit(0)).cast("int")
-    parsed = requests.select("request_id", pieces.alias("_p"), n.alias("n_pieces"))
+    parsed = requests.select("request_id", *keep, pieces.alias("_p"), n.alias("n_pieces"))
     valid = F.col("n_pieces") == 2
     return parsed.select(
         "request_id",
@@ -31,6 +34,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         F.when(valid, F.get(F.col("_p"), 1)).alias("term"),
         "n_pieces",
         valid.alias("valid"),
+        *keep,
     )
 
 

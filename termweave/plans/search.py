@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from termweave.functions.scoring import positive, rounded, tfidf
 from termweave.operators import scoring
 from termweave.operators.analysis import lemmatize_values
+from termweave.operators.documents import earliest_documents
+from termweave.operators.history import count_until
 from termweave.operators.links import processed_before as processed_before_op
 from termweave.operators.ranking import rank_within
 from termweave.plans import common
@@ -60,6 +62,26 @@ def answered_requests(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.answer_requests(_requests(spark, folder), common.index(spark, folder))
 
 
+def replay_score_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid request scored with the counts as they stood when it was
+    asked: documents fetched later neither count nor hold a term yet."""
+    path = new_workspace(spark, "replay")
+    earliest_documents(common.judged(spark, folder)).select("doc_id", F.col("fetched_at").alias("at")).write.parquet(f"{path}/arrivals")
+    arrivals = spark.read.parquet(f"{path}/arrivals")
+    requests = scoring.parse_requests(_requests(spark, folder), keep=["asked_at"]).filter("valid")
+    requests = requests.select("request_id", "doc_id", "term", F.col("asked_at").alias("at"))
+
+    held = common.index(spark, folder).term_freq.select("doc_id", "term", "tf")
+    held.join(requests.select("term").distinct(), "term", "left_semi").join(arrivals, "doc_id").write.parquet(f"{path}/held")
+    held = spark.read.parquet(f"{path}/held")
+    count_until(requests, held, ["term"], "df").write.parquet(f"{path}/counted")
+    counted = count_until(spark.read.parquet(f"{path}/counted"), arrivals, [], "d")
+
+    found = counted.join(held.withColumnRenamed("at", "since"), ["doc_id", "term"], "left")
+    tf = F.when(F.col("since") <= F.col("at"), F.col("tf")).otherwise(0).cast("bigint")
+    return scoring.with_tfidf(found.select("request_id", "doc_id", "term", tf.alias("tf"), "df", "d"))
+
+
 def export_scores_json(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of valid requests as JSON objects ``{url, term, score}``,
     written as JSON lines to the work folder. NaN and infinities become null."""

@@ -131,3 +131,18 @@ def test_phrase_table(spark, folder):
     alike = {" ".join(sorted(set(p.lower().split()))) for p in phrases} - {""}
     want = {(p, post) for p in alike for post, words in texts if post is not None and words.issuperset(p.split())}
     assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_suggested_pages(spark, folder):
+    asked, scores = defaultdict(set), defaultdict(dict)
+    for r in posts.score_posts(spark, folder).collect():
+        asked[r["post_id"]].add(r["term"])
+    for r in index.tfidf_matrix(spark, folder).collect():
+        scores[r["doc_id"]][r["term"]] = r["tfidf"]
+    want = {}
+    for post, terms in asked.items():
+        sums = [(d, sum(s.get(t, 0) for t in terms)) for d, s in scores.items()]
+        for rank, (doc_id, score) in enumerate(sorted((x for x in sums if x[1] > 0), key=lambda x: (-round(x[1], 6), x[0]))[:10], 1):
+            want[post, rank] = (doc_id, pytest.approx(score))
+    got = posts.suggest_pages(spark, folder).collect()
+    assert {(r["post_id"], r["rank"]): (r["doc_id"], r["score"]) for r in got} == want and len(got) == len(want)
