@@ -15,45 +15,56 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WEIGHTS = 1 << 11  # hashed features
+WEIGHTS = 1 << 12  # hashed features
 GRAM_LENGTHS = (3, 4)
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Made-up addresses that show what to block: shops for pills, gambling, loans,
-# link farms and trackers. The paths are alike in both lists, so that the host
-# decides unless a path itself is telling.
-BLOCKED_URLS = [
-    "https://www.buy-pills-online.example/en/12", "http://discount-pills.example/de/377", "https://pharma-cheap.example/en/51/",
-    "http://cheap-meds-store.example/fr/940", "https://casino-royal.example/en/8", "http://www.online-casino.example/es/61.html",
-    "https://jackpot-win-big.example/en/433", "http://win-prizes-now.example/en/72/", "https://sport-bets.example/de/205",
-    "http://m.live-bets-free.example/en/118", "https://free-spins.example/fr/39", "http://free-ringtones.example/en/640",
-    "https://fast-loans-cash.example/en/87", "http://payday-loans.example/es/14", "https://ads-server.example/en/500",
-    "http://pop-ads.example/en/31", "https://click-track.example/de/9", "http://pixel-tracker.example/en/266",
-    "https://spam-links.example/en/71", "http://link-farm.example/fr/803", "https://seo-farm-spam.example/en/45",
-    "http://poker-slots.example/en/casino/free-bets", "https://adult-cams.example/en/19", "http://replica-watches.example/en/320",
-]
-ALLOWED_URLS = [
-    "https://www.weather-report.example/en/12", "http://city-library.example/de/377", "https://blog.garden-notes.example/en/51/",
-    "http://history-museum.example/fr/940", "https://physics.university.example/en/8", "http://www.morning-news.example/es/61.html",
-    "https://recipes.kitchen.example/en/433", "http://open-maps.example/en/72/", "https://train-times.example/de/205",
-    "http://m.school-board.example/en/118", "https://poetry-archive.example/fr/39", "http://old-letters.example/en/640",
-    "https://the-theatre.example/en/87", "http://mountain-hut.example/es/14", "https://docs.software.example/en/500",
-    "http://other-thoughts.example/en/31", "https://northern-birds.example/de/9", "http://blog.anthony.example/en/266",
-    "https://hearing-health.example/en/71", "http://local-council.example/fr/803", "https://encyclopedia.example/en/45",
-    "http://www.river-watch.example/en/19", "https://chess-club.example/en/320", "http://blog.stone-bridge.example/en/77",
-    "https://m.reader-forum.example/de/15", "http://standard-time.example/en/6", "https://www.nation-statistics.example/es/284",
-    "http://therapy-centre.example/en/90", "https://translation.example/fr/58", "http://edition-press.example/en/110.html",
-]
+# Words that name what a site offers. The training addresses are made up from
+# them. The second list holds words that contain or resemble those of the first.
+UNWANTED_WORDS = """
+    pills viagra cialis pharmacy meds steroids casino poker slots jackpot roulette blackjack betting bets bookmaker lottery
+    loans payday cash credit debt forex porn xxx sex adult escort nude cams hookup dating replica knockoff cheap discount
+    bonus free win winner prizes spins giveaway spam seo backlinks traffic popunder ads adserver banner tracker clicks
+    crack keygen warez torrent cheats hacks ringtones weightloss miracle
+"""
+ORDINARY_WORDS = """
+    library museum school weather news garden kitchen recipes river bridge physics history university college council town
+    village church theatre cinema music guitar piano chess football cricket cycling running hiking mountain forest ocean
+    sailing fishing birds horses dogs science maths biology chemistry medicine hospital clinic dentist nursing health law
+    court police fire station railway travel hotel camping maps atlas language grammar poetry novels letters archive journal
+    press magazine radio photo paint craft wood stone metal motors cars bikes software docs linux data code forum blog wiki
+    market bakery coffee tea wine cheese farm orchard flowers energy solar water climate planet space family kids parents
+    pillow medal mediation essex sussex sextant adelaide address badge roads headsup freedom freeway window winter windmill
+    alphabet better cashmere creditable update candid slate lottie camera camp expert escarpment trafford clicker seoul
+    pharaoh spinning wool loaning crackers bonsai charity support research society studio design furniture building
+"""
+HOST_STARTS = ("www.", "", "m.", "blog.", "", "en.", "")
+HOST_ENDS = (".com", ".org", ".net", ".info", ".co.uk", ".de", ".biz", ".example", ".io", ".fr", ".eu")
+PATHS = ("/", "", "/en/12", "/de/377.html", "/index.php", "/about", "/fr/940/", "/2023/05/notes", "/item/81")
+
+
+def _addresses(words: list[str], others: list[str], each: int) -> list[str]:
+    """``each`` addresses per word, joined with words of ``others`` in turn. The
+    starts, ends and paths are dealt alike for all, so that the words decide."""
+    made = []
+    for n in range(each * len(words)):
+        word, other = words[n % len(words)], others[(7 * n + n // len(words)) % len(others)]
+        name = (word, f"{word}-{other}", f"{other}{word}", f"{other}-{word}", f"{word}{other}")[n % 5]
+        made.append(f"https://{HOST_STARTS[n % len(HOST_STARTS)]}{name}{HOST_ENDS[n % len(HOST_ENDS)]}{PATHS[n % len(PATHS)]}")
+    return made
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The default training table: ``url`` and ``blocked`` (1.0 or 0.0)."""
-    rows = [(u, 1.0) for u in BLOCKED_URLS] + [(u, 0.0) for u in ALLOWED_URLS]
-    return spark.createDataFrame(rows, "url string, blocked double")
+    """The default training table: ``url`` and ``blocked`` (1.0 or 0.0). Half of
+    the blocked names join two unwanted words, half an unwanted and an ordinary one."""
+    unwanted, ordinary = UNWANTED_WORDS.split(), ORDINARY_WORDS.split()
+    blocked = _addresses(unwanted, unwanted, 4) + _addresses(unwanted, ordinary, 4)
+    rows = [(u, 1.0) for u in blocked] + [(u, 0.0) for u in _addresses(ordinary, ordinary, 6)]
+    return spark.createDataFrame(rows, "url string, blocked double").coalesce(1)
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -76,11 +87,12 @@ def _features(host: Column, path: Column) -> Column:
 
 def fit_weights(labelled: DataFrame, regularization: float = 0.02) -> tuple[list[float], float]:
     """Weights and intercept from a labelled table (``url``, ``blocked``)."""
-    host, path = F.col("host"), F.col("path")
-    dense = F.transform(F.sequence(F.lit(0), F.lit(WEIGHTS - 1)), lambda i: F.array_contains(F.col("grams"), i).cast("double"))
     parts = [part.alias(name) for part, name in zip(host_and_path(F.col("url")), ("host", "path"), strict=True)]
     rows = labelled.select(F.col("blocked").cast("double").alias("label"), *parts)
-    rows = rows.select("label", _features(host, path).alias("grams")).select("label", array_to_vector(dense).alias("features")).cache()
+    rows = rows.select("label", _features(F.col("host"), F.col("path")).cast("array<string>").alias("grams"))
+    # With the numbers themselves as vocabulary, feature i is gram number i.
+    numbers = CountVectorizerModel.from_vocabulary([str(i) for i in range(WEIGHTS)], "grams", "features")
+    rows = numbers.transform(rows).select("label", "features").cache()
     model = LogisticRegression(regParam=regularization, maxIter=50, standardization=False).fit(rows)
     rows.unpersist()
     return [float(w) for w in model.coefficients], float(model.intercept)

@@ -74,6 +74,31 @@ def test_address_rules(spark):
     assert [tuple(r) for r in got] == list(cases.values())
 
 
+# Made-up addresses written apart from the training words, to measure the model.
+UNWANTED_HOSTS = """
+    online-casino-royale.com bestpokerrooms.net buy-viagra-now.biz cheap-cialis-pills.org xxx-tube-videos.com freepornclips.net
+    quick-payday-loan.com instant-cash-advance.info sportsbetting365.com luckyslotmachine.net replica-rolex-shop.com adultfriendchat.com
+    hot-escorts-city.com win-free-iphone.info seo-link-building-cheap.com adserver-cdn.net pop-ads-network.com clicktracker.biz
+    download-keygen-crack.com torrentmovies.info discount-pharmacy-rx.com lotto-jackpot-winner.com nudecamgirls.net lose-weight-miracle.biz
+"""
+ORDINARY_HOSTS = """
+    farmers-union.org slotted-spoon-cooking.com bettys-tearoom.co.uk middlesex-cricket.org freelance-writers.net scunthorpe-news.co.uk
+    cityhistory.org nationalgallery.net astronomy-now.com gardeners-world.org primary-school-leeds.co.uk python-tutorials.io
+    oldbooks.com wildlife-trust.org analytical-chemistry.de local-weather.info stadtbibliothek.de cuisine-facile.fr
+    musee-de-la-mer.fr violin-lessons.com treasury-department.org winchester-cathedral.org.uk padstow-harbour.co.uk trackandfield.org
+    openstreetwalks.org grandmas-knitting.com electric-vehicles.info parliament-records.org dental-advice.net geology-museum.edu
+"""
+
+
+def test_unseen_addresses_are_told_apart(spark):
+    hosts = [(h, "block") for h in UNWANTED_HOSTS.split()] + [(h, "allow") for h in ORDINARY_HOSTS.split()]
+    pages = spark.createDataFrame([(i, f"https://{h}/page/{i}") for i, (h, _) in enumerate(hosts)], "page_id int, url string")
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, []).collect()}
+    missed = [h for i, (h, want) in enumerate(hosts) if want == "block" and got[i] == "allow"]
+    flagged = [h for i, (h, want) in enumerate(hosts) if want == "allow" and got[i] == "block"]
+    assert len(missed) <= len(UNWANTED_HOSTS.split()) / 4 and len(flagged) <= len(ORDINARY_HOSTS.split()) / 10, (missed, flagged)
+
+
 def test_shards_hold_the_mixture(spark, docs):
     many = spark.range(3000).selectExpr("id doc_id", "string(id) text", "if(id % 3 = 0, 'big', concat('s', id % 7)) source")
     for table, n in ((docs, 7), (many, 40)):
