@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.operators import counts, related, scoring
+from termweave.operators import counts, related, scoring, topics
 from termweave.plans import common
 from termweave.session import new_workspace
 
@@ -63,6 +63,11 @@ def related_documents(spark: SparkSession, folder: str, k: int = 10) -> DataFram
     return related.related_documents(tfidf_matrix(spark, folder), k)
 
 
+def group_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Indexed pages grouped by what they are about, with the terms that tell."""
+    return topics.group_by_topic(tfidf_matrix(spark, folder))
+
+
 STAGES = ("responses", "documents", "tokens", "terms", "postings")
 
 

@@ -3,19 +3,22 @@ document profiles, with their ranking and JSON output."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions.scoring import positive, rounded, tfidf
 from termweave.operators import scoring
 from termweave.operators.analysis import lemmatize_values
+from termweave.operators.best_postings import read_best, search_best, write_best_first
 from termweave.operators.documents import earliest_documents
 from termweave.operators.history import count_until
 from termweave.operators.links import processed_before as processed_before_op
 from termweave.operators.ranking import rank_within
 from termweave.plans import common
 from termweave.session import new_workspace
-from termweave.sources import index_store
+from termweave.sources import index_store, storage
 from termweave.sources.tables import read_table
 
 # The cutoff of the polling monitor lies in the year 3891, so every
@@ -193,6 +196,25 @@ def search_stored(stored: index_store.StoredIndex, queries: DataFrame, irregular
     )
 
 
+def best_first_postings(spark: SparkSession, folder: str) -> str:
+    """Path of the index's postings, best first. They are written on the first
+    search of a published index and found by later ones through a marker."""
+    root = common.index_root(spark, folder)
+    for name in storage.list_names(spark, f"{root}/_best_first"):
+        return storage.read_marker(spark, f"{root}/_best_first/{name}")
+    path = new_workspace(spark, "best-first")
+    write_best_first(index_store.read_index(spark, root).index.scored(), path)
+    storage.write_marker(spark, f"{root}/_best_first/{uuid.uuid4().hex}", path)
+    return path
+
+
+def search_best_documents(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` best documents of each searched word, as ``rank_results`` ranks
+    them, without reading the postings of lower rank."""
+    best = read_best(spark, best_first_postings(spark, folder), k)
+    return search_best(_queries(spark, folder, "term"), best, common.irregular_forms(spark, folder))
+
+
 # Reference SQL (DuckDB) for request parsing; the tests compare the job with it.
 PARSE_REQUESTS_SQL = """
 SELECT request_id,
