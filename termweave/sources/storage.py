@@ -62,6 +62,13 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds. Only for a folder that the calling job
+    made itself in the same run and that nothing reads any more."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of every file under ``paths`` (name, size, modification
     time); it changes whenever a file is added, removed or rewritten."""
