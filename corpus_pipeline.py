@@ -3,7 +3,9 @@
 ``STAGES`` lists the steps in order. Each takes the session, the documents its
 predecessor kept and the folder of source tables; all but the last return the
 columns of the documents table. ``run`` applies them to the ``documents``
-table and writes each step's result before the next one reads it.
+table and writes each step's result before the next one reads it. Once the next
+result is written too, the one before is deleted, so that the texts are stored
+twice at most.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from termweave.llm import exact_dedup, mixing, packing, quality, simhash
 from termweave.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS
 from termweave.session import new_workspace
+from termweave.sources.storage import remove_own_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,8 +56,12 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     *steps, (_, last) = STAGES
+    before = None
     for name, step in steps:
         path = new_workspace(spark, name.replace(" ", "-"))
         step(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            remove_own_folder(spark, before)
+        before = path
     return last(spark, docs, folder)
