@@ -123,13 +123,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the files of one table of a folder as a stream.
 
-    The folder is watched for files named like the table, so new landed
-    files of that table join later micro-batches.
+    A table is one file or a folder of files. Whatever is named like the table
+    is watched, so new landed files of that table join later micro-batches.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def spread(df: DataFrame) -> DataFrame:

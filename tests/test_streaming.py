@@ -187,3 +187,17 @@ def test_link_and_index_jobs_share_a_frontier(spark, data_dir):
     assert {u: r["n_terms"] for u, r in found.items() if r["n_terms"]} == {r["doc_id"]: r["n"] for r in terms}
     before = {r["url"] for r in spark.read.parquet(f"{folder}/frontier.parquet").filter("processed").collect()}
     assert {u for u, r in found.items() if r["outcome"] is None} == before
+
+
+@pytest.fixture()
+def folder_of_files(spark, tmp_path, dictionary):
+    """A table folder whose fetches lie in several files of one table."""
+    for batch in BATCHES:
+        spark.createDataFrame(batch, RESPONSES).coalesce(1).write.mode("append").parquet(f"{tmp_path}/responses.parquet")
+    dictionary.write.parquet(f"{tmp_path}/dictionary.parquet")
+    spark.createDataFrame([], "form string, lemma string").write.parquet(f"{tmp_path}/irregular_forms.parquet")
+    return str(tmp_path)
+
+
+def test_streamed_counts_read_every_file_of_a_table(spark, folder_of_files, dictionary):
+    assert sorted(map(tuple, jobs.stream_counts(spark, folder_of_files).collect())) == batch_rows(spark, dictionary)
