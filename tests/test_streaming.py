@@ -201,3 +201,7 @@ def folder_of_files(spark, tmp_path, dictionary):
 
 def test_streamed_counts_read_every_file_of_a_table(spark, folder_of_files, dictionary):
     assert sorted(map(tuple, jobs.stream_counts(spark, folder_of_files).collect())) == batch_rows(spark, dictionary)
+
+
+def test_streamed_index_reads_every_file_of_a_table(spark, folder_of_files, dictionary):
+    assert sorted(map(tuple, jobs.stream_index(spark, folder_of_files).collect())) == batch_rows(spark, dictionary)
