@@ -63,7 +63,7 @@ def stream_links(spark: SparkSession, folder: str) -> DataFrame:
     """The link log after streaming every landed post."""
     workspace = new_workspace(spark, "links")
     _run(start_link_log(stream_table(spark, folder, "posts"), f"{workspace}/log", f"{workspace}/_checkpoint"))
-    return spark.read.parquet(f"{workspace}/log")
+    return spark.read.schema("post_id bigint, url string, seen_at timestamp").parquet(f"{workspace}/log")
 
 
 def ingest_links(posts_stream: DataFrame, frontier_root: str, checkpoint: str, phrases=links.DEFAULT_PHRASES):

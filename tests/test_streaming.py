@@ -9,7 +9,7 @@ from termweave.operators.analysis import extract_terms
 from termweave.operators.counts import build_index
 from termweave.operators.documents import accept_documents
 from termweave.sources import frontier_log, index_store
-from termweave.sources.tables import FRONTIER, RESPONSES
+from termweave.sources.tables import FRONTIER, POSTS, RESPONSES
 from termweave.streaming import jobs
 from termweave.streaming.counts import published_counts, run_count_stream
 from termweave.streaming.indexer import run_index_stream
@@ -205,3 +205,13 @@ def test_streamed_counts_read_every_file_of_a_table(spark, folder_of_files, dict
 
 def test_streamed_index_reads_every_file_of_a_table(spark, folder_of_files, dictionary):
     assert sorted(map(tuple, jobs.stream_index(spark, folder_of_files).collect())) == batch_rows(spark, dictionary)
+
+
+def test_link_log_reads_every_file_of_a_table(spark, tmp_path):
+    at = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    # Posts made up for this test.
+    for post_id, text in ((1, "on reddit"), (2, "Reddit again"), (3, "elsewhere")):
+        post = (post_id, "status", at, at, None, text, [f"u{post_id}", " u0"], "en", None)
+        spark.createDataFrame([post], POSTS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/posts.parquet")
+    links = {(r["post_id"], r["url"]) for r in jobs.stream_links(spark, str(tmp_path)).collect()}
+    assert links == {(1, "u1"), (1, "u0"), (2, "u2"), (2, "u0")}
