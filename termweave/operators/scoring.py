@@ -17,6 +17,7 @@ from termweave.functions.scoring import positive, rounded, tfidf
 from termweave.functions.text import DEFAULT_SOURCE, trim_controls
 from termweave.operators.analysis import lemmatize_values
 from termweave.operators.counts import Index
+from termweave.operators.joins import broadcast_if_small
 from termweave.operators.ranking import rank_within, top_k_within
 
 
@@ -89,6 +90,37 @@ def search_term(queries: DataFrame, index: Index, irregular_forms: DataFrame | N
     )
 
 
+def group_alike(asked: DataFrame) -> DataFrame:
+    """``query_id, search_id``: queries that ask for the same have one search,
+    named by the first of them.
+
+    ``asked`` has ``query_id`` and ``wanted``, what a query asks for. Results
+    found once per search meet the queries last (``for_each_query``), so a word
+    that many people search for is looked up, scored and ranked once.
+    """
+    wanted = asked.groupBy("query_id").agg(F.array_sort(F.collect_list("wanted")).alias("wanted"))
+    first = wanted.groupBy("wanted").agg(F.min("query_id").alias("search_id"))
+    return wanted.join(first, "wanted").select("query_id", "search_id")
+
+
+def only_searches(queries: DataFrame, alike: DataFrame) -> DataFrame:
+    """The queries that searches are named by."""
+    return queries.join(alike.select("search_id").distinct(), F.col("query_id").eqNullSafe(F.col("search_id")), "left_semi")
+
+
+def for_each_query(results: DataFrame, alike: DataFrame) -> DataFrame:
+    """Give every query the rows of its search.
+
+    The rows of a search are dealt over all tasks, as each may be repeated for
+    many queries.
+    """
+    tasks = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = [c for c in results.columns if c != "query_id"]
+    found = results.withColumnRenamed("query_id", "search_id").repartition(tasks, *columns)
+    members = broadcast_if_small(alike.withColumnRenamed("search_id", "_search"))
+    return found.join(members, F.col("search_id").eqNullSafe(F.col("_search"))).select(*results.columns)
+
+
 def document_profile(queries: DataFrame, index: Index, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Every term of each requested document, scored. Unordered; zero scores stay."""
     wanted = queries.select("query_id", trim_controls(F.col("value")).alias("doc_id")).filter(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions.scoring import positive, rounded, tfidf
+from termweave.functions.text import trim_controls
 from termweave.operators import scoring
 from termweave.operators.analysis import lemmatize_values
 from termweave.operators.best_postings import read_best, search_best, write_best_first
@@ -35,6 +36,18 @@ def _queries(spark: SparkSession, folder: str, route: str) -> DataFrame:
     return read_table(spark, folder, "web_queries").filter(F.col("route") == route)
 
 
+def _alike(spark: SparkSession, queries: DataFrame, folder: str) -> DataFrame:
+    """Which term searches ask for the same lemma."""
+    lemmas = lemmatize_values(queries.select("query_id", "value"), common.irregular_forms(spark, folder))
+    return _written_alike(spark, lemmas.select("query_id", F.col("lemma").alias("wanted")))
+
+
+def _written_alike(spark: SparkSession, asked: DataFrame) -> DataFrame:
+    path = new_workspace(spark, "searches")
+    scoring.group_alike(asked).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def parse_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every request split into document and term; malformed ones flagged
     invalid and written to a quarantine table in the work folder."""
@@ -109,6 +122,11 @@ def search_term(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.search_term(_queries(spark, folder, "term"), common.index(spark, folder), common.irregular_forms(spark, folder))
 
 
+def _search_once(spark: SparkSession, folder: str, queries: DataFrame, alike: DataFrame) -> DataFrame:
+    """The results of one query of each search."""
+    return scoring.search_term(scoring.only_searches(queries, alike), common.index(spark, folder), common.irregular_forms(spark, folder))
+
+
 def document_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Every term of each requested document, scored."""
     return scoring.document_profile(_queries(spark, folder, "document"), common.index(spark, folder))
@@ -121,10 +139,11 @@ def rank_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_results(spark: SparkSession, folder: str) -> DataFrame:
     queries = _queries(spark, folder, "term")
-    ranked = scoring.rank_results(
-        scoring.search_term(queries, common.index(spark, folder), common.irregular_forms(spark, folder))
-    )
-    return scoring.count_results(queries, ranked)
+    alike = _alike(spark, queries, folder)
+    ranked = scoring.rank_results(_search_once(spark, folder, queries, alike))
+    searches = alike.select(F.col("search_id").alias("query_id")).distinct()
+    counted = scoring.for_each_query(scoring.count_results(searches, ranked), alike)
+    return queries.select("query_id").join(counted, "query_id", "left").select("query_id", F.coalesce("n_results", F.lit(0)).alias("n_results"))
 
 
 def answer_web_queries(spark: SparkSession, folder: str) -> DataFrame:
