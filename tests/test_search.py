@@ -17,7 +17,7 @@ def test_queries_that_ask_for_the_same_share_a_search(spark):
     assert given == [(1, "a"), (1, "b"), (2, "c"), (3, "a"), (3, "b"), (5, "c"), (5, "c")]
 
 
-@pytest.mark.parametrize("job", ["count_results", "rank_results", "search_term", "documents_for_term", "search_written_index"])
+@pytest.mark.parametrize("job", ["count_results", "rank_results", "search_term", "documents_for_term", "search_written_index", "answer_web_queries"])
 def test_a_word_searched_often_is_looked_up_once(spark, data_dir, monkeypatch, job):
     looked_up, given = [], scoring.for_each_query
 
