@@ -146,3 +146,12 @@ def test_suggested_pages(spark, folder):
             want[post, rank] = (doc_id, pytest.approx(score))
     got = posts.suggest_pages(spark, folder).collect()
     assert {(r["post_id"], r["rank"]): (r["doc_id"], r["score"]) for r in got} == want and len(got) == len(want)
+
+
+def test_phrase_matches_are_not_shuffled_again(spark):
+    # Posts made up for this test; the first was delivered with two texts.
+    posts = spark.createDataFrame([(1, "red river bank"), (1, "river bank red"), (1, "the red river"), (2, "red bank")], "post_id long, text string")
+    found = match_phrases(posts, spark.createDataFrame([("river red",), ("bank",)], "phrase string"))
+    assert sorted(map(tuple, found.collect())) == [("bank", 1), ("bank", 2), ("red river", 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Project")
