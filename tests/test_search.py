@@ -26,5 +26,5 @@ def test_a_word_searched_often_is_looked_up_once(spark, data_dir, monkeypatch, j
         return given(results, alike)
 
     monkeypatch.setattr(scoring, "for_each_query", counted)
-    answers = getattr(search, job)(spark, f"{data_dir}/sf0.001")
+    answers = getattr(search, job)(spark, f"{data_dir}/sf0.01")
     assert 0 < looked_up[0] < answers.count()
