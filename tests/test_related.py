@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from termweave.operators.related import related_documents
+from termweave.operators.related import PARTITIONS, related_documents
 from termweave.plans import index
 
 MATRIX = "doc_id string, term string, tfidf double"
@@ -56,3 +56,11 @@ def test_stored_documents(spark, data_dir):
     matrix = [tuple(r) for r in index.tfidf_matrix(spark, folder).collect()]
     got, want = result(index.related_documents(spark, folder)), by_hand(matrix, 10)
     assert got.keys() == want.keys() and all(got[key][1] == want[key][1] for key in want)
+
+
+def test_written_rows_do_not_grow_with_the_number_of_blocks(spark):
+    matrix = spark.createDataFrame([(f"d{i:03d}", f"t{i % 5}", 1.0 + i % 3) for i in range(90)], MATRIX)
+    found = related_documents(matrix, 1, 1)
+    written = spark.read.parquet(*found.inputFiles())
+    assert written.filter("similarity > 0").count() <= 90 * PARTITIONS
+    assert result(found) == result(related_documents(matrix, 1))
