@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from termweave.operators.related import PARTITIONS, related_documents
+from termweave.operators.related import PARTITIONS, best_documents, related_documents
 from termweave.plans import index
 
 MATRIX = "doc_id string, term string, tfidf double"
@@ -64,3 +64,11 @@ def test_written_rows_do_not_grow_with_the_number_of_blocks(spark):
     written = spark.read.parquet(*found.inputFiles())
     assert written.filter("similarity > 0").count() <= 90 * PARTITIONS
     assert result(found) == result(related_documents(matrix, 1))
+
+
+def test_matches_of_queries_do_not_grow_with_the_number_of_blocks(spark):
+    matrix = spark.createDataFrame([(f"d{i:03d}", f"t{i % 5}", 1.0 + i % 3) for i in range(60)], MATRIX)
+    queries = spark.createDataFrame([(i, [f"t{i % 5}"]) for i in range(20)], "query_id bigint, terms array<string>")
+    found = best_documents(queries, matrix, 1, 1, 1)
+    assert spark.read.parquet(*found.inputFiles()).filter("similarity > 0").count() <= 20 * PARTITIONS
+    assert sorted(found.collect()) == sorted(best_documents(queries, matrix, 1).collect())
