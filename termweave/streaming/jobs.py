@@ -129,9 +129,13 @@ def build_stream_index(spark: SparkSession, responses_stream: DataFrame, folder:
 
 
 def stream_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The persisted index after streaming every landed fetch."""
+    """The persisted index after streaming every landed fetch.
+
+    What has landed so far is one batch: a document is indexed from its earliest
+    fetch, and the files of a table need not be in the order of the fetches.
+    """
     root = f"{new_workspace(spark, 'stream-index')}/index"
-    stored = build_stream_index(spark, stream_table(spark, folder, "responses", max_files_per_trigger=1), folder, root)
+    stored = build_stream_index(spark, stream_table(spark, folder, "responses"), folder, root)
     return stored.index.rows()
 
 
@@ -147,7 +151,7 @@ def refresh_index(spark: SparkSession, folder: str) -> DataFrame:
 def stream_counts(spark: SparkSession, folder: str) -> DataFrame:
     """All-time D, DF and TF after every landed fetch, as published per batch."""
     root = f"{new_workspace(spark, 'stream-counts')}/counts"
-    stored = build_stream_index(spark, stream_table(spark, folder, "responses", max_files_per_trigger=1), folder, root)
+    stored = build_stream_index(spark, stream_table(spark, folder, "responses"), folder, root)
     return stored.index.rows()
 
 
@@ -155,7 +159,7 @@ def stream_counts_state(spark: SparkSession, folder: str) -> DataFrame:
     """The same counts, kept as running state of the stream instead of being
     added up over stored segments."""
     root = f"{new_workspace(spark, 'running-counts')}/counts"
-    fetches = stream_table(spark, folder, "responses", max_files_per_trigger=1)
+    fetches = stream_table(spark, folder, "responses")
     _run(counts.run_count_stream(fetches, root, common.irregular_forms(spark, folder), common.dictionary(spark, folder)))
     return counts.published_counts(spark, root).rows()
 
@@ -180,7 +184,7 @@ def stream_distinct_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Each (document, term) pair once, written by the batch where it first
     appeared."""
     workspace = new_workspace(spark, "stream-postings")
-    fetches = stream_table(spark, folder, "responses", max_files_per_trigger=1)
+    fetches = stream_table(spark, folder, "responses")
     _run(start_posting_log(fetches, f"{workspace}/log", f"{workspace}/_checkpoint", common.irregular_forms(spark, folder), common.dictionary(spark, folder)))
     return spark.read.schema("doc_id string, term string").parquet(f"{workspace}/log")
 

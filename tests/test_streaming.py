@@ -215,3 +215,14 @@ def test_link_log_reads_every_file_of_a_table(spark, tmp_path):
         spark.createDataFrame([post], POSTS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/posts.parquet")
     links = {(r["post_id"], r["url"]) for r in jobs.stream_links(spark, str(tmp_path)).collect()}
     assert links == {(1, "u1"), (1, "u0"), (2, "u2"), (2, "u0")}
+
+
+def test_streamed_index_takes_the_earliest_fetch_whatever_the_order_of_files(spark, tmp_path, dictionary):
+    for i, batch in enumerate([[fetch(2, "u1", "river", 9)], [fetch(1, "u1", "word bicycle", 0)]]):
+        land(spark, str(tmp_path / "landing"), batch, f"p{i}")
+    fetches = spark.read.schema(RESPONSES).parquet(str(tmp_path / "landing" / "*"))
+    fetches.repartitionByRange(2, F.col("fetch_id").desc()).write.parquet(str(tmp_path / "responses.parquet"))
+    dictionary.write.parquet(str(tmp_path / "dictionary.parquet"))
+    spark.createDataFrame([], "form string, lemma string").write.parquet(str(tmp_path / "irregular_forms.parquet"))
+    found = sorted(r["term"] for r in jobs.stream_index(spark, str(tmp_path)).collect())
+    assert found == ["bicycle", "word"]
