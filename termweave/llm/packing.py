@@ -40,7 +40,7 @@ ADDED_TOKENS = "byte_bpe_50k.json"  # the same vocabulary, with its added tokens
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_TOKEN = 1
 SEQUENCE = 2048
-REMEMBERED_WORDS = 1_000_000  # per Python worker
+REMEMBERED_WORDS = 200_000  # per Python worker, which keeps them while later steps need the memory
 
 _OTHER_SPACES = re.compile(r"\s | \s")
 
@@ -67,8 +67,9 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = array("I", self._encode(" " + word)).tobytes()
-        if len(self) < REMEMBERED_WORDS:
-            self[word] = ids
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()  # frequent words are soon back, rare ones are not
+        self[word] = ids
         return ids
 
     def of(self, text: str) -> bytes:
@@ -202,19 +203,18 @@ def pack(
 
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
     starts = per_part.select("part", "length", (F.sum("n").over(earlier) - F.col("n")).alias("before"))
-    ranked = pieces.join(starts, ["part", "length"])
-    out = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *(["ids"] if with_ids else [])]
-    schema = T.StructType([pieces.schema[c] for c in out] + [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    ranked = pieces.join(starts, ["part", "length"]).withColumn("rank", F.col("before") + F.col("nth"))
+    lengths = np.array(sorted(first_rank), dtype=np.int64)
+    firsts = np.array([first_rank[n] for n in sorted(first_rank)], dtype=np.int64)
+
+    # Only the numbers that decide a place go to Python; the token ids, nearly all of the data, stay in Spark.
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        length, rank = length.to_numpy(), rank.to_numpy()
+        rank = rank + firsts[np.searchsorted(lengths, length)]
+        slot = slot_of[np.searchsorted(slot_of[:, 0], rank, side="right") - 1]
+        window, nth = np.divmod(rank - slot[:, 0], slot[:, 1])
+        return pa.StructArray.from_arrays([pa.array(slot[:, 4] + window), pa.array(slot[:, 3] + nth * length)], ["sequence_id", "offset"])
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = np.array(sorted(first_rank), dtype=np.int64)
-        firsts = np.array([first_rank[n] for n in sorted(first_rank)], dtype=np.int64)
-        for batch in batches:
-            length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
-            rank = rank + firsts[np.searchsorted(lengths, length)]
-            slot = slot_of[np.searchsorted(slot_of[:, 0], rank, side="right") - 1]
-            window, nth = np.divmod(rank - slot[:, 0], slot[:, 1])
-            columns = [batch.column(c) for c in out] + [pa.array(slot[:, 4] + window), pa.array(slot[:, 3] + nth * length)]
-            yield pa.RecordBatch.from_arrays(columns, schema.names)
-
-    return ranked.withColumn("rank", F.col("before") + F.col("nth")).select(*out, "rank").mapInArrow(place, schema)
+    out = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *(["ids"] if with_ids else [])]
+    return ranked.select(*out, place("length", "rank").alias("place")).select(*out, "place.sequence_id", "place.offset")

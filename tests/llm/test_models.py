@@ -33,6 +33,21 @@ def test_packing_is_a_round_trip(docs):
     assert sum(r["length"] for r in pieces) > 0.97 * 256 * len(sequences)
 
 
+def test_token_ids_stay_in_spark_while_pieces_are_placed(docs, capsys):
+    packing.pack(docs, capacity=256).explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
+
+
+def test_remembered_words_make_room_for_new_ones(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 3)
+    words = packing.WordIds(os.environ["TOKENIZER_DIR"])
+    text = "a one two three four five one"
+    vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert np.frombuffer(words.of(text), "<u4").tolist() == vocabulary.encode(text).ids
+    assert len(words) <= 3 and "five" in words
+
+
 def test_added_tokens_have_one_id():
     folder = os.environ["TOKENIZER_DIR"]
     vocabulary, words = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), packing.encoder(folder)
