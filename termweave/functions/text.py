@@ -55,18 +55,23 @@ TOKEN_ALTERNATIVES = (
     rf"{_L}+(?:'{_L}+)++",
     _A,
 )
-TOKEN_PATTERN = "|".join(TOKEN_ALTERNATIVES)
+# Most tokens are plain words that nothing joins to a next part. They are told
+# at once by what follows them; only the others try the alternatives, each of
+# which would read the word again.
+_UNJOINED = rf"[a-zA-Z0-9\p{{L}}\p{{N}}]++(?![-_/.,&@'][\p{{L}}\p{{N}}])"
+TOKEN_PATTERN = "|".join((_UNJOINED, *TOKEN_ALTERNATIVES))
 # The same grammar for texts without an "@", which hold no e-mail address. At
 # every part of a long run such as "a-b-c-..." the first alternative would
 # search the rest of the run for one.
-_WITHOUT_ADDRESSES = "|".join(TOKEN_ALTERNATIVES[1:])
+_WITHOUT_ADDRESSES = "|".join((_UNJOINED, *TOKEN_ALTERNATIVES[1:]))
 
 # Plain word tokens: maximal runs of letters and digits.
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 
 # Elements removed whole from HTML, each replaced by a space: the head,
-# scripts, styles and comments, case-insensitively and across lines.
-HTML_BLOCKS = r"(?is)<head\b.*?</head>|<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->"
+# scripts, styles and comments, case-insensitively and across lines. The "<"
+# stands before the alternatives, so that other characters are passed over fast.
+HTML_BLOCKS = r"(?is)<(?:head\b.*?</head>|script\b.*?</script>|style\b.*?</style>|!--.*?-->)"
 HTML_TAG = r"<[^>]*>"
 
 # Named character references that are decoded, with their characters.
@@ -138,7 +143,7 @@ def suffix_lemma(t: Column) -> Column:
 
 def clean_term(c: Column) -> Column:
     """Remove every CR and LF, then strip surrounding control and space characters."""
-    return trim_controls(F.regexp_replace(c, r"[\r\n]", ""))
+    return F.when(c.rlike(r"[\x00-\x20]"), trim_controls(F.regexp_replace(c, r"[\r\n]", ""))).otherwise(c)
 
 
 def is_number(c: Column) -> Column:
@@ -183,14 +188,11 @@ def decode_entities(text: Column) -> Column:
 
     The text is split at each ``&``; every piece after the first is decoded
     on its own, so a decoded ``&`` never starts a second reference
-    (``&amp;lt;`` gives ``&lt;``).
+    (``&amp;lt;`` gives ``&lt;``). ``text`` stands in the expression once, as
+    Spark would work it out again for each further mention.
     """
-    parts = F.split(text, "&")
-    decoded = F.concat(
-        F.get(parts, 0),
-        F.array_join(F.transform(F.slice(parts, 2, F.size(parts) - 1), _decode_piece), ""),
-    )
-    return F.when(text.contains("&"), decoded).otherwise(text)
+    decoded = F.transform(F.split(text, "&"), lambda p, i: F.when(i == 0, p).otherwise(_decode_piece(p)))
+    return F.array_join(decoded, "")
 
 
 def html_to_text(html: Column) -> Column:

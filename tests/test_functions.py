@@ -1,11 +1,13 @@
 """Column functions: tokens, scores, terms, HTML and media types."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from termweave.functions import detect_type, html_to_text, keep_term, normalize_space, suffix_lemma, tfidf, tokens_of
+from termweave.functions.text import TOKEN_ALTERNATIVES, decode_entities
 from termweave.operators.analysis import clean_terms, lemmatize, remove_stop_words, tokenize
 
 MAX = 9223372036854775807
@@ -40,6 +42,17 @@ def test_token_grammar_keeps_compound_tokens(spark):
     assert got == ["AT&T", "U.S.A.", "don't", "a@b.com", "x-15", "wi", "fi", "café"]
 
 
+def test_plain_words_do_not_change_the_token_grammar(spark):
+    letters = random.Random(5)
+    texts = spark.createDataFrame([("".join(letters.choices("aB1é٣.-_/,&@' ", k=40)),) for _ in range(3000)], "t string")
+    alternatives = F.regexp_extract_all("t", F.lit("|".join(TOKEN_ALTERNATIVES)), 0)
+    assert texts.filter(tokens_of(F.col("t")) != alternatives).count() == 0
+
+
+def test_entity_decoding_works_out_its_text_once(spark):
+    assert str(decode_entities(F.col("page_text"))).count("page_text") == 1
+
+
 @pytest.mark.parametrize("joint", list(",./'-_&@"))
 def test_very_long_joined_runs(spark, joint):
     runs = spark.createDataFrame([(joint.join([part] * 100_000) + " end",) for part in ("12", "ab", "a1")], "text string")
